@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lectern.operators.catalog import build_catalog as _build, filter_by_theme
 from lectern.plans.jobs import JobReport, write_keyed
-from lectern.session import run_folder
+from lectern.session import materialize, run_folder
 from lectern.sources.documents import duplicate_keys
 from lectern.sources.tables import TalkTables, read_text_table
 
@@ -32,6 +32,11 @@ def theme_filter(spark: SparkSession, root: str) -> DataFrame:
     return filter_by_theme(catalog_rows(spark, root))
 
 
+def stored_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The on-theme catalog, materialized once for queries that read it many times."""
+    return materialize(theme_filter(spark, root))
+
+
 def catalog_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Stored-catalog ``_id`` values held by more than one row; they block the write."""
     return duplicate_keys(theme_filter(spark, root), "_id")
