@@ -38,7 +38,7 @@ def hot_keys(df: DataFrame, key, share: float = HOT_SHARE) -> DataFrame:
 
 
 def salted_join(big: DataFrame, small: DataFrame, key, how: str = "inner",
-                share: float = HOT_SHARE, buckets: int = SALT_BUCKETS) -> DataFrame:
+                share: float = HOT_SHARE, buckets: int = SALT_BUCKETS, hot: DataFrame | None = None) -> DataFrame:
     """Equi-join on ``key`` that splits the hot keys of ``big`` over ``buckets`` tasks.
 
     Rows of ``big`` with a hot key get a salt from a hash of the whole row (so a
@@ -46,10 +46,13 @@ def salted_join(big: DataFrame, small: DataFrame, key, how: str = "inner",
     per salt.  Only hot keys are copied, so ``small`` grows by at most
     ``buckets / share`` rows per hot key.  Inner, left, semi and anti joins keep
     their meaning, because every ``big`` row still meets exactly the ``small``
-    rows of its key.
+    rows of its key.  Iterative callers pass ``hot`` (a :func:`hot_keys`
+    result) to reuse one detection across rounds.
     """
     keys = _keys(key)
-    hot = F.broadcast(hot_keys(big, keys, share).withColumn("_hot", F.lit(True)))
+    if hot is None:
+        hot = hot_keys(big, keys, share)
+    hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
     salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]), F.lit(buckets))
     big_s = (big.join(hot, keys, "left")
              .withColumn("_salt", F.when(F.col("_hot"), salt.cast("int")).otherwise(F.lit(0)))
