@@ -80,3 +80,30 @@ def export_catalog_documents(spark: SparkSession, root: str, target: str | None
     stored.write.mode("overwrite").json(target)
     body = F.struct(*[F.col(c) for c in stored.columns])
     return stored.select("_id", F.to_json(body, {"ignoreNullFields": "true"}).alias("document"))
+
+
+def merge_tag_changes(stored: DataFrame, talks: DataFrame, details: DataFrame, tags: DataFrame,
+                      related: DataFrame, changes: DataFrame) -> DataFrame:
+    """Upsert of the stored catalog after tags are added.
+
+    Only talks named by a change are rebuilt: their raw rows are selected with
+    semi joins, rebuilt with the changed tag table and filtered again.  Stored
+    rows of other talks are kept exactly as written; rebuilt rows replace the
+    stored rows of their ``_id`` or are inserted when the talk newly qualifies.
+    """
+    added = (changes.where(F.col("tag").isNotNull()).dropDuplicates(["change_id"])
+             .select("id", "tag"))
+    touched = added.select("id").distinct()
+
+    def only(df: DataFrame) -> DataFrame:
+        return df.join(touched, "id", "left_semi")
+
+    fresh = filter_by_theme(_build(only(talks), only(details),
+                                   only(tags.select("id", "tag")).unionByName(added), only(related)))
+    kept = stored.join(touched.withColumnRenamed("id", "_id"), "_id", "left_anti")
+    return kept.unionByName(fresh)
+
+
+def catalog_tag_change_merge(spark: SparkSession, root: str) -> DataFrame:
+    t = TalkTables(spark, root)
+    return merge_tag_changes(theme_filter(spark, root), t.talks, t.details, t.tags, t.related, t.tag_changes)
