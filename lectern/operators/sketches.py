@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from lectern.functions.time import utc_date
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
-
-
-def distinct_talks_per_day(requests: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """``(day, talks)``: estimated distinct requested ids per UTC day.
-
-    Each task keeps one fixed-size sketch per day and sketches are merged, so
-    neither a busy day nor a hot talk is gathered anywhere.
+def distinct_talks_per_day(requests: DataFrame, rsd: float | None = None) -> DataFrame:
+    """``(day, talks)``: distinct requested ids per UTC day.
+
+    By default the count is exact: Spark runs it as two aggregations, the first
+    keyed by (day, id) and combined map-side, so only distinct pairs are
+    shuffled and neither a busy day nor a hot talk is gathered.  With ``rsd`` a
+    HyperLogLog++ sketch per day is used instead (fixed memory per group); at a
+    few dozen talks a day a single register collision already moves that
+    estimate by more than 3%, which is why it is not the default.
     """
     named = requests.where(F.col("id").isNotNull() & (F.col("id") != ""))
-    return named.groupBy(utc_date("ts").alias("day")).agg(
-        F.approx_count_distinct("id", rsd).alias("talks"))
+    count = F.count_distinct("id") if rsd is None else F.approx_count_distinct("id", rsd)
+    return named.groupBy(utc_date("ts").alias("day")).agg(count.alias("talks"))
 
 
 def top_requested_ids(requests: DataFrame, top: int = 20) -> DataFrame:
