@@ -9,7 +9,7 @@ most one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.operators.skew import hot_keys, salted_join
@@ -55,11 +55,16 @@ def two_hop(related: DataFrame) -> DataFrame:
 
 
 def _round_table(df: DataFrame, folder: str, step: int, observed: dict) -> DataFrame:
-    """Write one round's state to the shared folder, observing ``observed`` on the way."""
-    seen = Observation(f"round_{step}")
+    """Write one round's state to the shared folder and compute ``observed`` from the files.
+
+    The statistics come from the round's own small output, read back once, so
+    the round's plan runs a single time.
+    """
     path = f"{folder}/round={step}"
-    df.observe(seen, *[expr.alias(name) for name, expr in observed.items()]).write.parquet(path)
-    return df.sparkSession.read.parquet(path), seen.get
+    df.write.parquet(path)
+    written = df.sparkSession.read.parquet(path)
+    row = written.agg(*[expr.alias(name) for name, expr in observed.items()]).first()
+    return written, row.asDict()
 
 
 def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
@@ -69,8 +74,8 @@ def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> Da
     itself and its neighbours, so rounds grow with the graph's diameter.  The
     neighbour join is keyed by the edge source; hub talks are hot sources, so
     they are detected once and split over tasks in every round.  Each round is
-    one job: it writes the labels to the shared folder and counts the changed
-    labels while writing.
+    one write of the labels to the shared folder, whose files then give the
+    number of changed labels.
     """
     folder = run_folder(nodes.sparkSession, "components")
     und = (edges.select("src", "dst")
@@ -111,9 +116,9 @@ def stationary_rank(talks: DataFrame, related: DataFrame, damping: float = 0.85,
 
     Links count once per (source, target) pair, only between different known
     talks.  Rank held by talks without links is spread evenly, so ranks always
-    sum to 1.  Each power step is one job: it writes the new ranks to the shared
-    folder and, while writing, observes the rank held by link-less talks (used
-    by the next step) and the largest relative change (the stop test).
+    sum to 1.  Each power step writes the new ranks to the shared folder; the
+    written files then give the rank held by link-less talks (used by the next
+    step) and the largest relative change (the stop test).
     """
     spark = talks.sparkSession
     folder = run_folder(spark, "stationary_rank")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.time import utc_date
@@ -61,10 +61,9 @@ def run_signup_intake_job(spark: SparkSession, requests_path: str, accounts_path
     # Materialize the decisions first: they read the collection that is about
     # to grow, and must not be recomputed against it after the append.
     decided = materialize(decisions)
-    seen = Observation("accounts_appended")
-    new_rows = accepted_accounts(decided).observe(seen, F.count(F.lit(1)).alias("rows"))
+    new_rows = accepted_accounts(decided)
     new_rows.write.mode("append").format("parquet").save(accounts_path)
-    log(f"appended {seen.get.get('rows', 0)} account(s) to {accounts_path}")
+    log(f"appended {new_rows.count()} account(s) to {accounts_path}")
     return decided
 
 

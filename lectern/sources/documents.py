@@ -6,7 +6,7 @@ Parquet files.  Writes check the key first and refuse to write when a key repeat
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -29,21 +29,24 @@ def write_documents(df: DataFrame, path: str, key: str | None = "_id", fmt: str
                     mode: str = "overwrite", partition_by=None, max_reported: int = 100) -> int:
     """Write ``df`` as a document collection and return the number of rows written.
 
-    When ``key`` is given, repeated key values raise :class:`DuplicateKeyError`
-    before anything is written.  The row count is observed during the write
-    itself, so the data is not scanned a second time for reporting.
+    When ``key`` is given, one aggregation over the key column both counts the
+    rows and finds repeated keys; a repeated key raises
+    :class:`DuplicateKeyError` before anything is written.
     """
-    if key is not None:
-        repeats = duplicate_keys(df.select(key), key)
-        if not repeats.isEmpty():
-            rows = repeats.orderBy(key).limit(max_reported).collect()
-            raise DuplicateKeyError(key, [(r[key], r["count"]) for r in rows])
-    seen = Observation("documents_written")
-    writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode).format(fmt)
+    writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if key is None:
+        writer.save(path)
+        return df.sparkSession.read.format(fmt).load(path).count()
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
+    stats = per_key.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("rows"),
+                        F.coalesce(F.sum((F.col("count") > 1).cast("long")), F.lit(0)).alias("repeats")).first()
+    if stats["repeats"]:
+        rows = per_key.where(F.col("count") > 1).orderBy(key).limit(max_reported).collect()
+        raise DuplicateKeyError(key, [(r[key], r["count"]) for r in rows])
     writer.save(path)
-    return int(seen.get.get("rows", 0))
+    return int(stats["rows"])
 
 
 def read_documents(spark: SparkSession, path: str, schema, fmt: str = "json") -> DataFrame:
