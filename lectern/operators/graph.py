@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.operators.skew import hot_keys, salted_join
+from lectern.operators.skew import salted_join
 from lectern.session import materialize, run_folder
 
 
@@ -67,35 +67,50 @@ def _round_table(df: DataFrame, folder: str, step: int, observed: dict) -> DataF
     return written, row.asDict()
 
 
-def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """``(id, component)``: the smallest node id reachable ignoring direction.
+def linked_groups(edges: DataFrame) -> DataFrame:
+    """``(id, component)``: the smallest id reachable, for every id that a ``(src, dst)`` edge names.
 
-    Min-label propagation: each round every node takes the smallest label among
-    itself and its neighbours, so rounds grow with the graph's diameter.  The
-    neighbour join is keyed by the edge source; hub talks are hot sources, so
-    they are detected once and split over tasks in every round.  Each round is
-    one write of the labels to the shared folder, whose files then give the
-    number of changed labels.
+    Alternating star contraction: edges point from the larger id to the smaller.
+    The small-star step ties an id's smaller neighbours (and the id) to the
+    least of them; the large-star step moves each edge's lower end to that end's
+    own least neighbour.  The number of rounds grows with the logarithm of the
+    longest path, not with its length.  Every step is written to the shared
+    folder, and the loop ends when a round leaves the edges as they were, so the
+    result is never cut short.  Edges with a null end and self links are ignored.
     """
-    folder = run_folder(nodes.sparkSession, "components")
-    und = (edges.select("src", "dst")
-           .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-           .where(F.col("src") != F.col("dst")).distinct())
-    und = materialize(und)
-    hot = materialize(hot_keys(und, "src"))
-    labels = materialize(nodes.select("id").distinct().withColumn("label", F.col("id")))
-    for step in range(max_rounds):
-        seen = salted_join(und, labels.withColumnRenamed("id", "src"), "src", hot=hot)
-        best = seen.groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("_m"))
-        nxt = (labels.join(best, "id", "left")
-               .select("id", F.least("label", F.coalesce("_m", "label")).alias("label"),
-                       (F.col("_m") < F.col("label")).alias("_changed")))
-        labels, stats = _round_table(nxt, folder, step,
-                                     {"changed": F.sum(F.col("_changed").cast("int"))})
-        labels = labels.drop("_changed")
-        if not stats.get("changed"):
+    def least(links):
+        return links.groupBy("node").agg(F.min("parent").alias("low"))
+
+    def state(links):
+        return links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "parent"))).first()
+
+    links = materialize(edges.where(F.col("src") != F.col("dst"))
+                        .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("parent"))
+                        .distinct(), "components")
+    before = state(links)
+    while before[0]:
+        low = least(links)
+        moved = links.join(low, "node").where(F.col("parent") != F.col("low"))
+        links = materialize(low.select("node", F.col("low").alias("parent"))
+                            .unionByName(moved.select(F.col("parent").alias("node"), F.col("low").alias("parent")))
+                            .distinct(), "components")
+        # Stored first, so that the join below can split a parent with very many links.
+        low = materialize(least(links), "components").withColumnRenamed("node", "parent")
+        links = materialize(links.join(low, "parent", "left")
+                            .select("node", F.coalesce("low", "parent").alias("parent")).distinct(), "components")
+        after = state(links)
+        if after == before:
             break
-    return labels.withColumnRenamed("label", "component")
+        before = after
+    roots = links.select(F.col("parent").alias("id")).distinct().withColumn("component", F.col("id"))
+    return links.select(F.col("node").alias("id"), F.col("parent").alias("component")).unionByName(roots)
+
+
+def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(id, component)`` for every node: the smallest node id reachable ignoring direction."""
+    linked = linked_groups(edges)
+    return (nodes.select("id").distinct().join(linked, "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component")))
 
 
 def component_sizes(talks: DataFrame, related: DataFrame) -> DataFrame:
@@ -149,8 +164,8 @@ def stationary_rank(talks: DataFrame, related: DataFrame, damping: float = 0.85,
         ranks = ranks.drop("_old")
         dangling = stats.get("dangling") or 0.0
         if (stats.get("delta") or 0.0) < tol:
-            break
-    return ranks.select("id", "rank")
+            return ranks.select("id", "rank")
+    raise RuntimeError(f"ranks still change by {stats['delta']:.2g} after {max_rounds} steps")
 
 
 def hop_distances(related: DataFrame, start: str) -> DataFrame:

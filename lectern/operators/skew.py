@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lectern.session import materialize
+
 # Keys holding at least this share of a side's rows are split across buckets.
 HOT_SHARE = 0.01
 # Number of buckets a hot key is split into.
@@ -32,9 +34,9 @@ def hot_keys(df: DataFrame, key, share: float = HOT_SHARE) -> DataFrame:
     nonnull = F.lit(True)
     for k in keys:
         nonnull = nonnull & F.col(k).isNotNull()
-    counts = df.where(nonnull).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    return counts.where(F.col("_n") >= total * F.lit(share)).select(*keys)
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return (df.where(nonnull).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") >= total * F.lit(share)).select(*keys))
 
 
 def salted_join(big: DataFrame, small: DataFrame, key, how: str = "inner",
@@ -44,18 +46,23 @@ def salted_join(big: DataFrame, small: DataFrame, key, how: str = "inner",
     Rows of ``big`` with a hot key get a salt from a hash of the whole row (so a
     retried task salts identically); the matching ``small`` rows are copied once
     per salt.  Only hot keys are copied, so ``small`` grows by at most
-    ``buckets / share`` rows per hot key.  Inner, left, semi and anti joins keep
-    their meaning, because every ``big`` row still meets exactly the ``small``
-    rows of its key.  Iterative callers pass ``hot`` (a :func:`hot_keys`
-    result) to reuse one detection across rounds.
+    ``buckets / share`` rows per hot key.  Rows of ``big`` without a key match
+    nothing, so they are spread over the same buckets.  Inner, left, semi and
+    anti joins keep their meaning, because every ``big`` row still meets exactly
+    the ``small`` rows of its key.  The hot keys are found once and stored, so
+    both sides read the same few rows.  Iterative callers pass ``hot`` (a stored
+    :func:`hot_keys` result) to reuse one detection across rounds.
     """
     keys = _keys(key)
     if hot is None:
-        hot = hot_keys(big, keys, share)
+        hot = materialize(hot_keys(big, keys, share), "hot_keys")
     hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+    spread = F.col("_hot")
+    for k in keys:
+        spread = spread | F.col(k).isNull()
     salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]), F.lit(buckets))
     big_s = (big.join(hot, keys, "left")
-             .withColumn("_salt", F.when(F.col("_hot"), salt.cast("int")).otherwise(F.lit(0)))
+             .withColumn("_salt", F.when(spread, salt.cast("int")).otherwise(F.lit(0)))
              .drop("_hot"))
     copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
     small_s = (small.join(hot, keys, "left")
@@ -70,18 +77,23 @@ def ranks_within(df: DataFrame, group_cols, order_cols, name: str = "rank") -> D
     A range-partitioned global sort spreads even a huge group over many
     partitions.  Each partition then knows each group's local row numbers; a
     small table of (partition, group) counts gives each partition the number of
-    the group's rows sorted before it.  Order columns should make the order total
-    (rows that tie completely are interchangeable).
+    the group's rows sorted before it.  The sorted rows are written once with
+    their partition and row numbers, because range boundaries come from a sample
+    and a second evaluation could draw them elsewhere.  Order columns should make
+    the order total (rows that tie completely are interchangeable).
     """
     group_cols = list(group_cols)
     keys = group_cols + list(order_cols)
-    ordered = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-               .withColumn("_part", F.spark_partition_id())
-               .withColumn("_row", F.monotonically_increasing_id()))
+    ordered = materialize(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                          .withColumn("_part", F.spark_partition_id())
+                          .withColumn("_row", F.monotonically_increasing_id()), "ranks")
     spans = ordered.groupBy("_part", *group_cols).agg(
         F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    joined = ordered.join(spans, ["_part"] + group_cols)
+    same = F.col("o._part") == F.col("s._part")
+    for c in group_cols:
+        same = same & F.col(f"o.`{c}`").eqNullSafe(F.col(f"s.`{c}`"))
+    joined = ordered.alias("o").join(spans.alias("s"), same)
     rank = (F.col("_row") - F.col("_first") + F.col("_before") + 1).cast("long")
-    return joined.withColumn(name, rank).drop("_part", "_row", "_first", "_before")
+    return joined.select(*[F.col(f"o.`{c}`") for c in df.columns], rank.alias(name))

@@ -23,26 +23,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return str(root).rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make the configured checkpoint folder the RDD/Dataset checkpoint folder too."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/lectern/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+def materialize(df, job: str = "intermediate"):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Used for intermediate tables that several branches of one plan read (the
     stored catalog feeds links, the tag fallback and request lookups), so the
-    upstream joins run once and a lost executor recomputes from the files, not
-    from the raw tables.
+    upstream joins run once, each reader loads only the columns it needs, and a
+    lost executor recomputes from the files, not from the raw tables.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
