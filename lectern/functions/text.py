@@ -54,6 +54,14 @@ def present(c) -> Column:
 
 
 def is_json_object(c) -> Column:
-    """True when the text is one JSON object (leading and trailing blanks allowed)."""
+    """True when the text is one JSON object; JSON white space may surround it.
+
+    A parser stops after the first value, so the text is read as the first
+    element of an array that ends with a marker: anything after the object
+    breaks the array or moves the marker.
+    """
     c = _col(c)
-    return (F.json_object_keys(c).isNotNull() & F.rtrim(c).endswith("}")).eqNullSafe(True)
+    marker = "end of text"
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parts = F.from_json(F.concat(F.lit("["), c, F.lit(f',"{marker}"]')), "array<string>", strict)
+    return (c.rlike(r"^[ \t\r\n]*\{") & (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == marker)).eqNullSafe(True)

@@ -41,9 +41,8 @@ def edge_lists(related: DataFrame) -> DataFrame:
     titles are collected as one struct so the two arrays stay aligned (a null
     title keeps its slot); the structs sort by target, then title, null first.
     """
-    edges = (related.select("id", "related_id", "title")
-             .where(F.col("related_id").isNotNull())
-             .dropDuplicates())
+    edges = (related.where(F.col("related_id").isNotNull()).dropDuplicates()
+             .select("id", "related_id", "title"))
     lists = edges.groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct("related_id", "title"))).alias("_edges"))
     return lists.select(
@@ -79,7 +78,8 @@ def build_catalog(talks: DataFrame, details: DataFrame, tags: DataFrame,
 def theme_overlap(tags_col="tags", keywords=THEME_KEYWORDS):
     """Number of distinct keywords among the tags (exact text); 0 for null tags."""
     kw = F.array(*[F.lit(k) for k in keywords])
-    return F.coalesce(F.size(F.array_intersect(F.col(tags_col), kw)), F.lit(0))
+    tags = F.coalesce(F.col(tags_col), F.array().cast("array<string>"))
+    return F.size(F.array_intersect(tags, kw))
 
 
 def filter_by_theme(catalog: DataFrame, keywords=THEME_KEYWORDS,

@@ -19,7 +19,7 @@ HASH_FEATURES = 1 << 18
 
 def description_text(details: DataFrame) -> DataFrame:
     """``(id, text)``: an id's distinct non-empty descriptions joined in sorted order."""
-    docs = (details.where(F.col("description").isNotNull() & (F.trim("description") != ""))
+    docs = (details.where(F.col("description") != "")
             .select("id", "description").distinct())
     return docs.groupBy("id").agg(F.concat_ws("\n", F.sort_array(F.collect_list("description"))).alias("text"))
 

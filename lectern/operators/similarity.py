@@ -13,13 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lectern.session import materialize
+
 BANDS, ROWS = 16, 8
 MIN_SIMILARITY = 0.8
 
 
 def shingle_hashes(details: DataFrame) -> DataFrame:
     """``(id, h)``: distinct 64-bit hashes of each id's word 3-grams."""
-    words = F.split(F.trim(F.lower(F.col("description"))), r"\s+")
+    words = F.filter(F.split(F.lower(F.col("description")), r"\s+"), lambda w: w != "")
     grams = F.transform(F.sequence(F.lit(1), F.size("_w") - 2),
                         lambda i: F.concat_ws(" ", F.slice("_w", i, 3)))
     return (details.where(F.col("description").isNotNull())
@@ -31,22 +33,34 @@ def shingle_hashes(details: DataFrame) -> DataFrame:
 
 def near_duplicates(details: DataFrame, bands: int = BANDS, rows: int = ROWS,
                     min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """``(id_a, id_b, similarity)`` for candidate pairs at or above ``min_similarity``."""
-    hashes = shingle_hashes(details)
+    """``(id_a, id_b, similarity)`` for candidate pairs at or above ``min_similarity``.
+
+    Ids with the same shingles count as one text until the end, so that a
+    description copied many times is compared once; its ids are paired in the
+    last step only, since every pair is part of the result.
+    """
+    sets = (shingle_hashes(details).groupBy("id").agg(F.sort_array(F.collect_set("h")).alias("s"))
+            .withColumn("text", F.xxhash64("s")))
+    sets = materialize(sets, "shingle_sets")
+    texts = materialize(sets.select("text", "s").dropDuplicates(["text"]), "shingle_texts")
     k = bands * rows
-    sig = hashes.groupBy("id").agg(*[F.min(F.xxhash64(F.lit(j), "h")).alias(f"m{j}") for j in range(k)])
+    sig = (texts.select("text", F.explode("s").alias("h")).groupBy("text")
+           .agg(*[F.min(F.xxhash64(F.lit(j), "h")).alias(f"m{j}") for j in range(k)]))
     band_keys = F.array(*[
         F.struct(F.lit(b).alias("band"),
                  F.xxhash64(*[F.col(f"m{b * rows + r}") for r in range(rows)]).alias("key"))
         for b in range(bands)])
-    buckets = sig.select("id", F.explode(band_keys).alias("_b")).select("id", "_b.band", "_b.key")
-    a = buckets.select(F.col("id").alias("id_a"), "band", "key")
-    b = buckets.select(F.col("id").alias("id_b"), "band", "key")
-    pairs = (a.join(b, ["band", "key"]).where(F.col("id_a") < F.col("id_b"))
-             .select("id_a", "id_b").distinct())
-    sets = hashes.groupBy("id").agg(F.collect_set("h").alias("s"))
-    scored = (pairs.join(sets.select(F.col("id").alias("id_a"), F.col("s").alias("sa")), "id_a")
-              .join(sets.select(F.col("id").alias("id_b"), F.col("s").alias("sb")), "id_b"))
+    buckets = materialize(sig.select("text", F.explode(band_keys).alias("_b")).select("text", "_b.band", "_b.key"),
+                          "shingle_bands")
+    pairs = (buckets.withColumnRenamed("text", "a").join(buckets.withColumnRenamed("text", "b"), ["band", "key"])
+             .where(F.col("a") < F.col("b")).select("a", "b").distinct())
+    scored = (pairs.join(texts.select(F.col("text").alias("a"), F.col("s").alias("sa")), "a")
+              .join(texts.select(F.col("text").alias("b"), F.col("s").alias("sb")), "b"))
     sim = F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))
-    return (scored.select("id_a", "id_b", sim.cast("double").alias("similarity"))
-            .where(F.col("similarity") >= min_similarity))
+    close = scored.select("a", "b", sim.cast("double").alias("similarity")).where(F.col("similarity") >= min_similarity)
+    same = texts.select(F.col("text").alias("a"), F.col("text").alias("b"), F.lit(1.0).alias("similarity"))
+    ids = sets.select("text", "id")
+    found = (close.unionByName(same).join(ids.select(F.col("text").alias("a"), F.col("id").alias("x")), "a")
+             .join(ids.select(F.col("text").alias("b"), F.col("id").alias("y")), "b")
+             .where((F.col("a") != F.col("b")) | (F.col("x") < F.col("y"))))
+    return found.select(F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"), "similarity")

@@ -61,7 +61,12 @@ def run_signup_intake_job(spark: SparkSession, requests_path: str, accounts_path
     # Materialize the decisions first: they read the collection that is about
     # to grow, and must not be recomputed against it after the append.
     decided = materialize(decisions)
-    new_rows = accepted_accounts(decided)
+    # Every column of the collection is written, with null for what a request does not give:
+    # a file without a column can hide it from readers for all accounts.
+    accepted = accepted_accounts(decided)
+    new_rows = accepted.select(*[
+        (F.col(f.name) if f.name in accepted.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in stored.schema.fields])
     new_rows.write.mode("append").format("parquet").save(accounts_path)
     log(f"appended {new_rows.count()} account(s) to {accounts_path}")
     return decided

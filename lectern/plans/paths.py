@@ -34,16 +34,19 @@ def run_learning_path_job(spark: SparkSession, input_dir: str, output_dir: str,
     """
     ext = "csv" if fmt == "csv" else fmt
 
-    def read(name, required):
+    def read(name, required, quote_escape=True):
         return read_text_table(spark, f"{input_dir}/{name}.{ext}", fmt=fmt, required=required,
-                               multi_line=(fmt == "csv"))
+                               quote_escape=quote_escape, multi_line=(fmt == "csv"))
 
-    catalog = _build(read("talks", ["id"]), read("talk_details", ["id"]), read("talk_tags", ["id", "tag"]), None)
     theme_list = list(themes)
-    if len(set(theme_list)) != len(theme_list):
-        repeated = sorted({t for t in theme_list if theme_list.count(t) > 1})
-        log(f"not written to {output_dir}: repeated theme(s) {repeated}")
-    paths = learning_paths(catalog, theme_list)
+    # Only tags that name a theme are read, and each once per talk.
+    tags = (read("talk_tags", ["id", "tag"], quote_escape=False)
+            .where(F.col("tag").isin(theme_list)).select("id", "tag").distinct())
+    paths = learning_paths(_build(read("talks", ["id"]), read("talk_details", ["id"]), tags, None), theme_list)
+    repeated = {t: theme_list.count(t) for t in theme_list if theme_list.count(t) > 1}
+    if repeated:
+        log(f"not written to {output_dir}: repeated theme(s) {sorted(repeated)}")
+        return JobReport(paths, output_dir, None, spark.createDataFrame(sorted(repeated.items()), "_id string, count bigint"))
     return write_keyed(paths, output_dir, key="_id", fmt=out_fmt, log=log)
 
 

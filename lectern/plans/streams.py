@@ -34,7 +34,7 @@ def tag_change_dedupe_stream(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "tag_changes_landed")
     run_until_drained(J.land_tag_changes(_stream(spark, root, "tag_changes", CHANGE_SCHEMA),
                                          f"{run}/table", f"{run}/checkpoint"))
-    return spark.read.schema(CHANGE_SCHEMA).parquet(f"{run}/table")
+    return read_batches(spark, f"{run}/table", CHANGE_SCHEMA).drop("batch")
 
 
 def watch_counts_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -9,15 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lectern.session import run_folder
+
 
 class DuplicateKeyError(ValueError):
-    """Raised instead of writing a collection whose key repeats."""
+    """Raised instead of writing a collection whose key repeats.
+
+    ``repeats`` is the stored report at ``location``: every repeated key with its
+    row count.
+    """
 
-    def __init__(self, key: str, repeats):
-        self.key = key
-        self.repeats = repeats
-        shown = ", ".join(f"{k!r} x{n}" for k, n in repeats[:20])
-        super().__init__(f"{len(repeats)} repeated {key} value(s), nothing written: {shown}")
+    def __init__(self, key: str, repeats: DataFrame, location: str):
+        self.key, self.repeats, self.location = key, repeats, location
+        self.count = repeats.count()
+        super().__init__(f"{self.count} repeated {key} value(s), nothing written; they are listed in {location}")
 
 
 def duplicate_keys(df: DataFrame, key: str = "_id") -> DataFrame:
@@ -26,27 +31,25 @@ def duplicate_keys(df: DataFrame, key: str = "_id") -> DataFrame:
 
 
 def write_documents(df: DataFrame, path: str, key: str | None = "_id", fmt: str = "json",
-                    mode: str = "overwrite", partition_by=None, max_reported: int = 100) -> int:
+                    mode: str = "overwrite", partition_by=None) -> int:
     """Write ``df`` as a document collection and return the number of rows written.
 
-    When ``key`` is given, one aggregation over the key column both counts the
-    rows and finds repeated keys; a repeated key raises
-    :class:`DuplicateKeyError` before anything is written.
+    When ``key`` is given, repeated keys are looked for first.  If there are any,
+    all of them are stored with their counts in the shared folder, a
+    :class:`DuplicateKeyError` names the place, and nothing is written.  Callers
+    pass stored rows, since they are read for the check, the count and the write.
     """
+    if key is not None:
+        location = run_folder(df.sparkSession, "repeated_keys")
+        duplicate_keys(df, key).write.parquet(location)
+        repeats = df.sparkSession.read.parquet(location)
+        if not repeats.isEmpty():
+            raise DuplicateKeyError(key, repeats, location)
     writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if key is None:
-        writer.save(path)
-        return df.sparkSession.read.format(fmt).load(path).count()
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
-    stats = per_key.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("rows"),
-                        F.coalesce(F.sum((F.col("count") > 1).cast("long")), F.lit(0)).alias("repeats")).first()
-    if stats["repeats"]:
-        rows = per_key.where(F.col("count") > 1).orderBy(key).limit(max_reported).collect()
-        raise DuplicateKeyError(key, [(r[key], r["count"]) for r in rows])
     writer.save(path)
-    return int(stats["rows"])
+    return df.count()
 
 
 def read_documents(spark: SparkSession, path: str, schema, fmt: str = "json") -> DataFrame:

@@ -67,9 +67,3 @@ def run_until_drained(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def latest_per_key(log: DataFrame, keys, value_cols) -> DataFrame:
-    """The value each key had in its latest batch (for update-mode batch logs)."""
-    latest = F.max_by(F.struct(*value_cols), F.col("batch"))
-    return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])

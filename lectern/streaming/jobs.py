@@ -17,19 +17,12 @@ from lectern.streaming.common import (
     REQUEST_SCHEMA,
     SEARCH_SCHEMA,
     WATCH_SCHEMA,
-    latest_per_key,
     read_batches,
     read_stream,
     run_until_drained,
     write_batch,
 )
 
-# How late rows may arrive, by stream, as promised by the producers.
-CHANGE_LATENESS = "48 hours"
-WATCH_LATENESS = "6 hours"
-SEARCH_LATENESS = "3 hours"
-
-
 def _start(stream: DataFrame, checkpoint: str, once: bool = True, **sink):
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
     if once:
@@ -39,69 +32,60 @@ def _start(stream: DataFrame, checkpoint: str, once: bool = True, **sink):
     return writer
 
 
-def land_tag_changes(changes: DataFrame, target: str, checkpoint: str, once: bool = True):
-    """Land the change stream with each ``change_id`` once (file sink, exactly once).
+def _new_rows(df: DataFrame, landed: str, batch_id: int, schema: T.StructType, key: str) -> DataFrame:
+    """The rows of a batch whose ``key`` no earlier batch has landed, each key once.
 
-    Replays are identical rows, so de-duplicating by ``change_id`` within the
-    lateness horizon keeps one copy; the state for a change expires once the
-    watermark passes it.
+    Keys are compared with everything that has landed, however long ago, so a
+    very late row counts and a very late repeat does not.  A replayed batch sees
+    the same earlier batches and gives the same rows.
     """
-    deduped = (changes.withWatermark("changed_at", CHANGE_LATENESS)
-               .dropDuplicatesWithinWatermark(["change_id"]))
-    query = (_start(deduped, checkpoint, once).format("parquet").option("path", target)
-             .outputMode("append").start())
-    return query
+    rows = df.dropDuplicates([key])
+    if batch_id == 0:
+        return rows
+    earlier = read_batches(df.sparkSession, landed, schema).where(F.col("batch") < batch_id)
+    return rows.join(earlier.select(key), key, "left_anti").select(*df.columns)
 
 
-def count_watch_requests(requests: DataFrame, target: str, checkpoint: str, once: bool = True):
-    """Hourly distinct requests per talk id, kept as a log of per-batch partial counts.
+def land_tag_changes(changes: DataFrame, target: str, checkpoint: str, once: bool = True):
+    """Land the change stream with each ``change_id`` once, one batch folder per micro-batch."""
+    def batch(df: DataFrame, batch_id: int) -> None:
+        write_batch(_new_rows(df, target, batch_id, CHANGE_SCHEMA, "change_id"), target, batch_id)
 
-    Redelivered rows are dropped by ``request_id`` within the lateness horizon;
-    each batch then adds its own counts.  The current table is the sum over the
-    log (:func:`watch_counts`), which updates an hour in place as late rows land.
-    """
-    deduped = (requests.withWatermark("ts", WATCH_LATENESS)
-               .dropDuplicatesWithinWatermark(["request_id"]))
+    return _start(changes, checkpoint, once).foreachBatch(batch).start()
 
+
+def count_watch_requests(requests: DataFrame, target: str, checkpoint: str, once: bool = True):
+    """Land each watch request once; :func:`watch_counts` counts them by talk and hour."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        counts = (df.where(F.col("id").isNotNull() & (F.col("id") != ""))
-                  .groupBy("id", utc_hour("ts").alias("hour"))
-                  .agg(F.count(F.lit(1)).alias("requests")))
-        write_batch(counts, target, batch_id)
+        write_batch(_new_rows(df, target, batch_id, WATCH_SCHEMA, "request_id"), target, batch_id)
 
-    return _start(deduped, checkpoint, once).foreachBatch(batch).start()
+    return _start(requests, checkpoint, once).foreachBatch(batch).start()
 
 
 def watch_counts(spark: SparkSession, target: str) -> DataFrame:
-    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("hour", T.TimestampType()),
-                           T.StructField("requests", T.LongType())])
-    return (read_batches(spark, target, schema).groupBy("id", "hour")
-            .agg(F.sum("requests").alias("requests")))
+    """Hourly distinct requests per talk id over everything that has landed."""
+    return (read_batches(spark, target, WATCH_SCHEMA).where(F.col("id").isNotNull() & (F.col("id") != ""))
+            .groupBy("id", utc_hour("ts").alias("hour")).agg(F.count(F.lit(1)).alias("requests")))
 
 
 def count_search_tags(requests: DataFrame, target: str, checkpoint: str, once: bool = True):
-    """Hourly searches per normalised tag: a watermarked streaming aggregation.
+    """Hourly searches per normalised tag, kept as a log of the counts of each batch.
 
-    Update mode emits the running count of every (hour, tag) a batch touched;
-    the batch log keeps them and :func:`search_tag_counts` reads each key's
-    latest value.  Rows up to the lateness horizon still count; state for an
-    hour is dropped once the watermark passes it.
+    A late row adds to its hour whenever it arrives: :func:`search_tag_counts`
+    sums over the log.
     """
-    counts = (requests.withWatermark("ts", SEARCH_LATENESS)
-              .groupBy(F.window("ts", "1 hour").alias("w"), normal_form("tag").alias("tag"))
-              .agg(F.count(F.lit(1)).alias("requests"))
-              .select(F.col("w.start").alias("hour"), "tag", "requests"))
-
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, target, batch_id)
+        counts = (df.where(F.col("ts").isNotNull()).groupBy(utc_hour("ts").alias("hour"), normal_form("tag").alias("tag"))
+                  .agg(F.count(F.lit(1)).alias("requests")))
+        write_batch(counts, target, batch_id)
 
-    return _start(counts, checkpoint, once).outputMode("update").foreachBatch(batch).start()
+    return _start(requests, checkpoint, once).foreachBatch(batch).start()
 
 
 def search_tag_counts(spark: SparkSession, target: str) -> DataFrame:
     schema = T.StructType([T.StructField("hour", T.TimestampType()), T.StructField("tag", T.StringType()),
                            T.StructField("requests", T.LongType())])
-    return latest_per_key(read_batches(spark, target, schema), ["hour", "tag"], ["requests"])
+    return read_batches(spark, target, schema).groupBy("hour", "tag").agg(F.sum("requests").alias("requests"))
 
 
 def resolve_login_stream(requests: DataFrame, accounts: DataFrame, target: str, checkpoint: str,
@@ -123,13 +107,11 @@ LOGIN_OUT = T.StructType([
 def classify_watch_stream(requests: DataFrame, stored_ids: DataFrame, target: str, checkpoint: str,
                           once: bool = True):
     """Status of each distinct watch request against the stored catalog, as they arrive."""
-    deduped = (requests.withWatermark("ts", WATCH_LATENESS)
-               .dropDuplicatesWithinWatermark(["request_id"]))
-
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(request_status(df, stored_ids).select("request_id", "status"), target, batch_id)
+        fresh = _new_rows(df, target, batch_id, WATCH_STATUS_OUT, "request_id")
+        write_batch(request_status(fresh, stored_ids).select("request_id", "status"), target, batch_id)
 
-    return _start(deduped, checkpoint, once).foreachBatch(batch).start()
+    return _start(requests, checkpoint, once).foreachBatch(batch).start()
 
 
 WATCH_STATUS_OUT = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("status", T.StringType())])
