@@ -34,9 +34,9 @@ def hot_keys(df: DataFrame, key, share: float = HOT_SHARE) -> DataFrame:
     nonnull = F.lit(True)
     for k in keys:
         nonnull = nonnull & F.col(k).isNotNull()
-    total = df.agg(F.count(F.lit(1))).scalar()
-    return (df.where(nonnull).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") >= total * F.lit(share)).select(*keys))
+    counts = df.where(nonnull).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()  # reads the same exchange
+    return counts.where(F.col("_n") >= total * F.lit(share)).select(*keys)
 
 
 def salted_join(big: DataFrame, small: DataFrame, key, how: str = "inner",
