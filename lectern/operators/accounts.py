@@ -33,33 +33,46 @@ def _name_and_status(parsed: DataFrame):
     return username, valid, status
 
 
-def signup_intake(requests: DataFrame, accounts: DataFrame) -> DataFrame:
-    """``(request_id, ts, username, userType, status)`` for every sign-up request.
-
-    Status by precedence: 'malformed', 'invalid', 'conflict' (the lower-cased
-    name is a stored username), 'duplicate' (an earlier request for the name was
-    accepted), 'accepted'.  The first valid request per name is found with a
-    ``min`` aggregation (combined map-side, so a very popular name costs one row
-    per partition) and joined back on the unique ``request_id``.
-    """
+def signup_claims(requests: DataFrame) -> DataFrame:
+    """What a decision needs of each sign-up request; the password is not kept."""
     parsed = parse_bodies(requests, SIGNUP_BODY)
     username, valid, early = _name_and_status(parsed)
-    rows = parsed.select("request_id", "ts", username.alias("username"),
+    return parsed.select("request_id", "ts", username.alias("username"),
                          F.when(F.col("_object"), F.col("_body.userType")).alias("userType"),
                          valid.alias("_valid"), early.alias("_early"))
-    taken = (accounts.where(F.col("username").isNotNull()).select("username").distinct()
-             .withColumn("_taken", F.lit(True)))
-    rows = salted_join(rows, taken, "username", how="left")
+
+
+def taken_names(accounts: DataFrame, status: str = "conflict") -> DataFrame:
+    """The usernames of ``accounts`` with the status that a request for one of them gets."""
+    return (accounts.where(F.col("username").isNotNull()).select("username").distinct()
+            .withColumn("_taken", F.lit(status)))
+
+
+def decide_signups(claims: DataFrame, taken: DataFrame) -> DataFrame:
+    """``(request_id, ts, username, userType, status)`` for every row of :func:`signup_claims`.
+
+    The first valid request per free name is found with a ``min`` aggregation
+    (combined map-side, so a very popular name costs one row per partition) and
+    joined back on the unique ``request_id``.
+    """
+    rows = salted_join(claims, taken, "username", how="left")
     open_rows = rows.where(F.col("_valid") & F.col("_taken").isNull())
     winners = (open_rows.groupBy("username")
                .agg(F.min(F.struct("ts", "request_id")).alias("_first"))
-               .select(F.col("_first.request_id").alias("request_id"), F.lit(True).alias("_winner")))
-    rows = rows.join(winners, "request_id", "left")
-    status = (F.when(F.col("_early").isNotNull(), F.col("_early"))
-              .when(F.col("_taken"), F.lit("conflict"))
-              .when(F.col("_winner"), F.lit("accepted"))
-              .otherwise(F.lit("duplicate")))
-    return rows.select("request_id", "ts", "username", "userType", status.alias("status"))
+               .select(F.col("_first.request_id").alias("request_id"), F.lit("accepted").alias("_winner")))
+    status = F.coalesce("_early", "_taken", "_winner", F.lit("duplicate"))
+    return (rows.join(winners, "request_id", "left")
+            .select("request_id", "ts", "username", "userType", status.alias("status")))
+
+
+def signup_intake(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """``(request_id, ts, username, userType, status)`` for every sign-up request.
+
+    Status by precedence: 'malformed', 'invalid', 'conflict' (the lower-cased
+    name is a stored username), 'duplicate' (an earlier request for the name was
+    accepted), 'accepted'.
+    """
+    return decide_signups(signup_claims(requests), taken_names(accounts))
 
 
 def accepted_accounts(decisions: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from lectern.operators.accounts import (
     signup_intake,
     username_collisions as _collisions,
 )
+from lectern.operators.sessions import signed_in_hourly
 from lectern.plans.jobs import JobReport, write_keyed
 from lectern.session import materialize, run_folder
 from lectern.sources.tables import TalkTables, read_text_table
@@ -111,6 +112,11 @@ def login_activity_per_account(spark: SparkSession, root: str) -> DataFrame:
                                    F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
 
 
+def signed_in_accounts_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts signed in per hour and the most at one moment, with tokens of three hours."""
+    return signed_in_hourly(_resolutions(spark, root).where(F.col("status") == "matched").select("userId", "ts"))
+
+
 def accounts_never_matched(spark: SparkSession, root: str) -> DataFrame:
     return never_matched(TalkTables(spark, root).accounts, _resolutions(spark, root))
 

@@ -59,6 +59,16 @@ def login_resolution_stream(spark: SparkSession, root: str) -> DataFrame:
     return read_batches(spark, f"{run}/log", J.LOGIN_OUT).drop("batch")
 
 
+def signup_intake_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The decision on every sign-up, taken as the requests arrive."""
+    run = run_folder(spark, "signup_intake")
+    accounts = TalkTables(spark, root).accounts
+    run_until_drained(J.decide_signup_stream(_stream(spark, root, "signup_requests", REQUEST_SCHEMA),
+                                             accounts, f"{run}/log", f"{run}/checkpoint"))
+    J.close_signup_stream(spark, accounts, f"{run}/log")
+    return read_batches(spark, f"{run}/log/decided", J.SIGNUP_OUT).select("request_id", "username", "userType", "status")
+
+
 def watch_request_status_stream(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "watch_status")
     ids = stored_talks(stored_catalog(spark, root)).select("_id")

@@ -8,10 +8,11 @@ from pyspark.sql import types as T
 
 from lectern.functions.text import normal_form
 from lectern.functions.time import utc_hour
-from lectern.operators.accounts import resolve_logins
+from lectern.operators.accounts import accepted_accounts, decide_signups, resolve_logins, signup_claims, taken_names
 from lectern.operators.catalog import build_catalog
 from lectern.operators.paths import PATH_THEMES, PATH_SCHEMA, learning_paths
 from lectern.operators.recommend import request_status
+from lectern.session import materialize
 from lectern.streaming.common import (
     CHANGE_SCHEMA,
     REQUEST_SCHEMA,
@@ -104,6 +105,72 @@ LOGIN_OUT = T.StructType([
 ])
 
 
+SIGNUP_CLAIMS = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("ts", T.TimestampType()),
+    T.StructField("username", T.StringType()), T.StructField("userType", T.StringType()),
+    T.StructField("_valid", T.BooleanType()), T.StructField("_early", T.StringType()),
+])
+SIGNUP_OUT = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("ts", T.TimestampType()),
+    T.StructField("username", T.StringType()), T.StructField("userType", T.StringType()),
+    T.StructField("status", T.StringType()),
+])
+ACCOUNT_OUT = T.StructType([T.StructField(c, T.StringType()) for c in ("_id", "username", "userType")])
+
+
+def _waiting(spark: SparkSession, target: str, step: int) -> DataFrame:
+    """The requests that the micro-batch of ``step`` left undecided and no closing step has decided since."""
+    left = read_batches(spark, f"{target}/waiting", SIGNUP_CLAIMS).where(F.col("batch") == step).drop("batch")
+    closed = read_batches(spark, f"{target}/decided", SIGNUP_OUT).where(F.col("batch") == step + 1)
+    return left.join(closed.select("request_id"), "request_id", "left_anti").select(*SIGNUP_CLAIMS.fieldNames())
+
+
+def _decide(ready: DataFrame, accounts: DataFrame, target: str, step: int) -> None:
+    """Decide requests and store the decisions and new accounts of this step."""
+    taken = taken_names(accounts)
+    if step > 0:
+        before = read_batches(ready.sparkSession, f"{target}/decided", SIGNUP_OUT)
+        taken = taken.unionByName(taken_names(before.where((F.col("batch") < step) & (F.col("status") == "accepted")), "duplicate"))
+    decided = materialize(decide_signups(ready, taken), "signup_decisions")
+    write_batch(decided, f"{target}/decided", step)
+    write_batch(accepted_accounts(decided), f"{target}/accounts", step)
+
+
+def decide_signup_stream(requests: DataFrame, accounts: DataFrame, target: str, checkpoint: str,
+                         hours_late: int = 2, once: bool = True):
+    """Decide sign-ups as they arrive, in the order of their time and id.
+
+    A request waits until one that is ``hours_late`` hours younger has arrived, so
+    that an earlier request for the same name can still come first.  One that
+    arrives even later is decided too, after those already decided.
+    ``accounts`` are the accounts stored before the stream first started.
+    Each micro-batch writes its own folders of ``decided``, ``accounts`` and
+    ``waiting`` under ``target`` from what earlier ones wrote, so a replay writes
+    the same rows.  Passwords are never written.  Micro-batches have even numbers,
+    which leaves room for :func:`close_signup_stream`.
+    """
+    def batch(df: DataFrame, batch_id: int) -> None:
+        step = 2 * batch_id
+        claims = signup_claims(df)
+        if step > 0:
+            claims = claims.unionByName(_waiting(df.sparkSession, target, step - 2))
+        claims = materialize(claims, "signup_claims")
+        newest = claims.agg(F.max(F.unix_micros("ts"))).first()[0] or 0
+        waits = F.coalesce(F.unix_micros("ts") >= newest - hours_late * 3_600_000_000, F.lit(False))
+        _decide(claims.where(~waits), accounts, target, step)
+        write_batch(claims.where(waits), f"{target}/waiting", step)
+
+    return _start(requests, checkpoint, once).foreachBatch(batch).start()
+
+
+def close_signup_stream(spark: SparkSession, accounts: DataFrame, target: str) -> None:
+    """Decide the requests that still wait, once the stream has stopped and its input is complete."""
+    step = read_batches(spark, f"{target}/waiting", SIGNUP_CLAIMS).agg(F.max("batch")).first()[0]
+    if step is not None:
+        left = read_batches(spark, f"{target}/waiting", SIGNUP_CLAIMS).where(F.col("batch") == step)
+        _decide(left.drop("batch"), accounts, target, step + 1)
+
+
 def classify_watch_stream(requests: DataFrame, stored_ids: DataFrame, target: str, checkpoint: str,
                           once: bool = True):
     """Status of each distinct watch request against the stored catalog, as they arrive."""
