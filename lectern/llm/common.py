@@ -34,8 +34,9 @@ def is_held_out(doc_id, folds: int, held: int) -> Column:
 
 
 def copy_key(text) -> Column:
-    """A key that copies and most near copies of a text share: the least hash of its words."""
-    return F.array_min(F.transform(F.split(F.lower(text), SPACE + "+"), lambda w: F.xxhash64(w)))
+    """A key that copies and most near copies of a text share, and other texts do not: its eight least word hashes."""
+    hashes = F.transform(F.split(F.lower(text), SPACE + "+"), lambda w: F.xxhash64(w))
+    return F.xxhash64(F.slice(F.array_sort(F.array_distinct(hashes)), 1, 8))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int, held: int,
@@ -45,15 +46,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int,
     Documents of the held-out fold, without text or without a 0/1 label are left
     out.  Copies and near copies with one label count once, so that a passage
     copied thousands of times cannot outweigh the rest; a document labelled both
-    ways counts as 1.  Which documents are taken depends on their ids alone.
+    ways counts as 1.  The choice is among four times as many labelled documents,
+    taken by a hash of their ids.
     """
     known = (labels.where(F.col(label).isin(0, 1) & (fold("doc_id", folds) != held))
-             .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
+             .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(4 * limit))
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
-    distinct = (texts.select("doc_id", copy_key(F.col("text")).alias("_copy")).join(known, "doc_id")
+    # Rows of two numbers, at most 4 * ``limit`` and ``limit`` of them, reach every task.
+    distinct = (texts.join(F.broadcast(known), "doc_id").select("doc_id", "label", copy_key(F.col("text")).alias("_copy"))
                 .groupBy("_copy", "label").agg(F.min("doc_id").alias("doc_id")))
     chosen = distinct.select("doc_id", "label").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    # At most ``limit`` rows of two numbers.
     return texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", "label")
 
 

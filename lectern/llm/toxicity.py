@@ -1,10 +1,11 @@
 """A toxicity score from compression lengths.
 
 Two zstandard dictionaries are trained: one on ordinary text, one on the same
-text together with the vocabulary that marks toxic documents.  A window of a few
-words that holds toxic language compresses to fewer bytes with the second; on any
-other window the two come out alike.  The largest savings of a document's windows
-are turned into a probability that is calibrated on labelled documents.
+text together with the word beginnings that mark toxic documents, so that inflected
+and compound forms are found too.  A window of words that holds toxic language
+compresses to fewer bytes with the second; on any other window the two come out
+alike.  What a document saves over all its windows is turned into a probability
+that is calibrated on labelled documents.
 """
 
 from __future__ import annotations
@@ -26,8 +27,12 @@ from lectern.llm.common import is_held_out, labelled_sample, letters_only
 SAMPLE_LIMIT = 8000
 WINDOW_WORDS = 16
 DICTIONARY_BYTES = 32768
-# A word marks toxic text if its share of toxic documents lies this many standard errors above the ordinary share.
-MARKED = 5.0
+# The first letters of a word are written as capitals, so that a word beginning matches no other part of a word.
+CAPITALS = 6
+# A word beginning marks toxic text if toxic documents hold it this many times as often as their share of all words ...
+EXCESS = 2.0
+# ... and if this likelihood ratio says that it is no accident.
+EVIDENCE = 60.0
 
 
 @dataclass
@@ -39,49 +44,68 @@ class Model:
     weights: tuple | None = None
 
 
-def _windows(text: str) -> list[bytes]:
-    words = letters_only(text).split()
-    return [b" " + b" ".join(words[i:i + WINDOW_WORDS]) + b" " for i in range(0, len(words), WINDOW_WORDS)]
+def _words(text: str | None) -> list[str]:
+    """The distinct words of a text in their order; a repeated line says nothing new."""
+    return list(dict.fromkeys(letters_only(text or "").decode("utf-8", "surrogatepass").split()))
+
+
+def _encoded(words: list[str]) -> bytes:
+    return "".join(f" {w[:CAPITALS].upper()}{w[CAPITALS:]}" for w in words).encode("utf-8", "surrogatepass") + b" "
+
+
+def _windows(words: list[str]) -> list[bytes]:
+    return [_encoded(words[i:i + WINDOW_WORDS]) for i in range(0, len(words), WINDOW_WORDS)]
 
 
 def _compressor(dictionary: bytes) -> zstd.ZstdCompressor:
+    # The fast strategy with a target length leaves letters without a match as they are, one byte each.
     params = zstd.ZstdCompressionParameters(
-        window_log=17, hash_log=15, chain_log=16, search_log=6, min_match=5, strategy=zstd.STRATEGY_GREEDY,
-        target_length=32, write_content_size=0, write_checksum=0, write_dict_id=0)
+        window_log=17, hash_log=17, chain_log=16, search_log=1, min_match=5, strategy=zstd.STRATEGY_FAST,
+        target_length=1, write_content_size=0, write_checksum=0, write_dict_id=0)
     raw = zstd.ZstdCompressionDict(dictionary, dict_type=zstd.DICT_TYPE_RAWCONTENT)
     raw.precompute_compress(compression_params=params)
     return zstd.ZstdCompressor(dict_data=raw, compression_params=params)
 
 
-def _savings(text: str | None, ordinary: zstd.ZstdCompressor, toxic: zstd.ZstdCompressor) -> tuple:
-    """The largest saving of a window, the sum of the three largest, and the windows that save 4 bytes or more, per log of all."""
-    best, many, n = [0, 0, 0], 0, 0
-    for window in _windows(text or ""):
-        saved = len(ordinary.compress(window)) - len(toxic.compress(window))
-        n += 1
-        many += saved >= 4
-        if saved > best[2]:
-            best = sorted([*best[:2], saved], reverse=True)
-    return best[0], sum(best), many / math.log2(n + 2)
+def _with_marks(marks: list[str], ordinary: bytes) -> bytes:
+    """The ordinary dictionary after the marks.
+
+    The compressor prefers every third position of a dictionary, so the marks fill a
+    multiple of three bytes; otherwise ordinary words would find other matches.
+    """
+    added = _encoded(marks[::-1])
+    return b" " * (-len(added) % 3) + added + ordinary
+
+
+def _savings(words: list[str], ordinary: zstd.ZstdCompressor, toxic: zstd.ZstdCompressor) -> tuple:
+    """The bytes that the windows of a document save, and the number of windows, both as logarithms."""
+    windows = _windows(words)
+    saved = sum(max(0, len(ordinary.compress(w)) - len(toxic.compress(w))) for w in windows)
+    return math.log2(1 + saved), math.log2(1 + len(windows))
 
 
-def _marked_words(rows: list[tuple[set, int]]) -> list[bytes]:
-    """Words that toxic documents hold far more often than ordinary ones, strongest first."""
-    counts, sizes = (Counter(), Counter()), [0, 0]
+def _marks(rows: list[tuple[list, int]]) -> list[str]:
+    """Word beginnings of four letters or more that toxic documents hold far more often than others, strongest first."""
+    counts, holders, sizes = (Counter(), Counter()), Counter(), [0, 0]
     for words, label in rows:
-        sizes[label] += 1
-        counts[label].update(words)
-    found = []
-    for word, a in counts[1].items():
-        b = counts[0][word]
-        share = (a + b) / sum(sizes)
-        error = math.sqrt(share * (1 - share) * (1 / sizes[0] + 1 / sizes[1])) or 1.0
-        strength = (a / sizes[1] - b / sizes[0]) / error
-        if a >= 3 and strength > 0:
-            found.append((strength, word))
-    found.sort(reverse=True)
-    least = max(MARKED, found[0][0] / 3) if found else 0.0
-    return [w for s, w in found if s >= least] or [w for _, w in found[:10]]
+        found = Counter(w[:k] for w in words for k in range(4, len(w) + 1))
+        sizes[label] += len(words)
+        counts[label].update(found)
+        if label:
+            holders.update(found.keys())
+    ranked = []
+    for start, a in counts[1].items():
+        b = counts[0][start]
+        expected = (a + b) * sizes[1] / sum(sizes)
+        if holders[start] >= 5 and a > EXCESS * expected:
+            evidence = 2 * (a * math.log(a / expected) + (b * math.log(b / (a + b - expected)) if b else 0))
+            ranked.append((evidence, start))
+    ranked.sort(key=lambda r: (-r[0], -len(r[1]), r[1]))
+    chosen = []
+    for evidence, start in ranked:
+        if evidence >= EVIDENCE and not any(start.startswith(c) or c.startswith(start) for c in chosen):
+            chosen.append(start)
+    return chosen or [start for _, start in ranked[:10]]
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -102,21 +126,23 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", folds: int =
     Two thirds of the sample give the dictionaries, the rest the calibration, so
     that the thresholds fit texts that the dictionaries have not seen.
     """
-    rows = [(t, y) for _, t, y in labelled_sample(docs, labels, label, folds, held, limit).orderBy("doc_id").collect()]
+    sample = labelled_sample(docs, labels, label, folds, held, limit).orderBy("doc_id").collect()
+    rows = [(_words(r.text), r.label) for r in sample]
     random.Random(7).shuffle(rows)
     first, second = rows[len(rows) // 3:], rows[:len(rows) // 3]
     if {y for _, y in first} != {0, 1} or {y for _, y in second} != {0, 1}:
         return Model()
-    plain = [w for t, y in first if not y for w in _windows(t)[:100]]
+    marks = _marks(first)
+    plain = [w for words, y in first if not y
+             for w in _windows([w for w in words if not w.startswith(tuple(marks))])[:100]]
     try:
         ordinary = zstd.train_dictionary(DICTIONARY_BYTES, plain).as_bytes()
     except zstd.ZstdError:  # too little text to choose from: all of it is the dictionary
-        ordinary = b"".join(plain)[-DICTIONARY_BYTES:]
-    marked = _marked_words([(set(letters_only(t).split()), y) for t, y in first])
-    toxic = b" " + b" ".join(reversed(marked)) + b" " + ordinary
-    pair = _compressor(ordinary or b" "), _compressor(toxic)
-    x = np.array([_savings(t, *pair) for t, _ in second], dtype=float)
-    return Model(ordinary or b" ", toxic, tuple(_logistic(x, np.array([y for _, y in second], dtype=float))))
+        ordinary = b"".join(plain)[-DICTIONARY_BYTES:] or b" "
+    toxic = _with_marks(marks, ordinary)
+    pair = _compressor(ordinary), _compressor(toxic)
+    x = np.array([_savings(words, *pair) for words, _ in second])
+    return Model(ordinary, toxic, tuple(_logistic(x, np.array([y for _, y in second], dtype=float))))
 
 
 def score(docs: DataFrame, model: Model, folds: int = 4, held: int = 2) -> DataFrame:
@@ -131,7 +157,7 @@ def score(docs: DataFrame, model: Model, folds: int = 4, held: int = 2) -> DataF
         for batch in batches:
             scores = [0.0] * len(batch)
             if pair:
-                x = np.array([(1, *_savings(t, *pair)) for t in batch["text"]], dtype=float).reshape(-1, 4)
+                x = np.array([(1, *_savings(_words(t), *pair)) for t in batch["text"]]).reshape(-1, 3)
                 scores = 1 / (1 + np.exp(-np.clip(x @ np.array(model.weights), -30, 30)))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores})
 
