@@ -1,10 +1,10 @@
 """Quality rules whose limits follow the documents of each language and source.
 
 A few base rules are fixed.  For the rest, four measures of each document are
-compared with limits taken from the quartiles of its own language and source.  The
-quartiles come from sketches, which can be merged: a group with few documents uses
-the merged sketch of its language, or that of the whole corpus.  Only DataFrame
-functions are used.
+compared with limits taken from the quantiles of its own language and source.  The
+quantiles come from sketches, which can be merged: a group with few documents uses
+the merged sketch of its language, or that of the whole corpus.  Documents that fail
+the base rules do not count for the limits.  Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -18,12 +18,17 @@ from lectern.session import materialize
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-# A measure is out of bounds this many quartile distances beyond the quartiles.
-REACH = 3.0
+# A measure is out of bounds this many times the distance of the two quantiles beyond them.
+# Up to a fifth of a group may be odd without moving its limits.
+LOW, HIGH = 0.2, 0.8
+REACH = 4.0
 # Documents a group needs for limits of its own.
 MIN_GROUP = 100
-# Measures, and the quartile distance that is assumed at least.
-MEASURES = {"word_length": 1.0, "symbol_share": 0.1, "line_share": 0.1, "repeat_share": 0.1}
+# Measures, and how far beyond the quantiles a document may always lie.  This decides where
+# nearly all documents of a group are alike, say without any symbol.
+MEASURES = {"word_length": 0.4, "symbol_share": 0.1, "line_share": 0.3, "repeat_share": 0.15}
+# Repeats are divided by at least so many lines or words: one repeated line is a large share of a short text.
+LEAST_LINES, LEAST_WORDS = 10, 200
 
 
 def measure(docs: DataFrame, carry=()) -> DataFrame:
@@ -41,8 +46,8 @@ def measure(docs: DataFrame, carry=()) -> DataFrame:
     n = F.size("words")
     runs = F.when(n >= WINDOW, F.transform(F.sequence(F.lit(1), n - WINDOW + 1),
                                            lambda i: F.xxhash64(F.slice("words", i, WINDOW))))
-    keep += ["n_words", "word_chars", "n_symbols", "n_dup_lines"]
-    rows = rows.select("*", n.cast("long").alias("n_words"), runs.alias("runs"),
+    keep += ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines"]
+    rows = rows.select("*", n.cast("long").alias("n_words"), runs.alias("runs"), F.size("lines").cast("long").alias("n_lines"),
                        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"))
     # Most texts repeat no run; only the others are sorted, so that equal runs become neighbours.
     sorted_runs = F.when(F.size("runs") > F.size(F.array_distinct("runs")),
@@ -59,13 +64,18 @@ def measure(docs: DataFrame, carry=()) -> DataFrame:
 def _shares() -> dict[str, Column]:
     n = F.greatest("n_words", F.lit(1))
     return {"word_length": F.col("word_chars") / n, "symbol_share": F.col("n_symbols") / n,
-            "line_share": F.col("n_dup_lines") / n, "repeat_share": F.col("n_repeat_words") / n}
+            "line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(LEAST_LINES)),
+            "repeat_share": F.col("n_repeat_words") / F.greatest("n_words", F.lit(LEAST_WORDS))}
+
+
+def _base_failed() -> Column:
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
 
 def limits(measured: DataFrame) -> DataFrame:
     """``lang, source`` and for each measure its ``low`` and ``high`` limit, one row per group, stored."""
     shares = _shares()
-    groups = materialize(measured.where("n_words > 0").groupBy("lang", "source").agg(
+    groups = materialize(measured.where(~_base_failed()).groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(c).alias(m) for m, c in shares.items()]), "rule_sketches")
     merged = lambda df: df.agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
     by_lang, overall = merged(groups.groupBy("lang")), merged(groups.groupBy())
@@ -75,9 +85,9 @@ def limits(measured: DataFrame) -> DataFrame:
     for m, least in MEASURES.items():
         sketch = (F.when(F.col("g.n") >= MIN_GROUP, F.col(f"g.{m}"))
                   .when(F.col("l.n") >= MIN_GROUP, F.col(f"l.{m}")).otherwise(F.col(f"o.{m}")))
-        q1, q3 = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = REACH * F.greatest(q3 - q1, F.lit(least))
-        out += [(q1 - reach).alias(f"{m}_low"), (q3 + reach).alias(f"{m}_high")]
+        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (LOW, HIGH))
+        reach = F.greatest(REACH * (high - low), F.lit(least))
+        out += [(low - reach).alias(f"{m}_low"), (high + reach).alias(f"{m}_high")]
     return materialize(joined.select("g.lang", "g.source", *out), "rule_limits")
 
 
@@ -92,8 +102,7 @@ def verdicts(docs: DataFrame) -> DataFrame:
     within = F.lit(True)
     for m, share in _shares().items():
         within = within & share.between(F.col(f"{m}_low"), F.col(f"{m}_high"))
-    failed = ((F.col("n_words") < MIN_WORDS)
-              | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
+    failed = _base_failed()
     same = measured["lang"].eqNullSafe(bounds["lang"]) & measured["source"].eqNullSafe(bounds["source"])
     return measured.join(bounds, same, "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

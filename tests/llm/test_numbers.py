@@ -79,6 +79,26 @@ def test_rule_counts_and_limits(spark):
     assert not got[308].kept and not got[308].base_failed  # a symbol after every word, unlike the rest
 
 
+def test_limits_follow_the_group(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefg", k=rng.randint(3, 6)))
+    line = lambda n: " ".join(word() for _ in range(n))
+
+    def repeating(percent):  # of 20 lines with 7 words, too short for a repeated run
+        same, n = line(7), percent // 5
+        return "\n".join(x for i in range(20) for x in ([line(7), same] if i < n else [line(7)]))
+
+    rows = [(100 + i, line(rng.randint(100, 300)), "en", "prose") for i in range(150)]
+    rows += [(1000 + i, repeating(rng.randrange(20, 100)), "en", "lists") for i in range(150)]
+    passage = line(50)
+    rows += [(1, repeating(100), "en", "prose"), (2, repeating(100), "en", "lists"), (3, f"{passage} {line(300)} {passage}", "en", "prose"),
+             (4, f"{line(7)}\n{line(60)}\n" + line(30), "en", "prose")]
+    got = {r.doc_id: r for r in quality_rules.verdicts(
+        spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert {i for i, r in got.items() if not r.kept} == {1, 3}
+
+
 def test_totals_follow_batches(spark, tmp_path):
     folder = str(tmp_path / "totals")
     frame = lambda rows: spark.createDataFrame(rows, "doc_id int, source string, lang string, tokenizer string, tokens bigint")
