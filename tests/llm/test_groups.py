@@ -104,3 +104,14 @@ def test_leaks(spark, monkeypatch):
         got = decontamination.contaminated(frame, bench).collect()
         assert {(r.doc_id, r.item_id, r.start_word) for r in got} == expected and len(got) == len(expected)
     assert {r.doc_id for r in decontamination.remove_contaminated(frame, bench).collect()} == {4, 5, 6, 7, 8}
+
+
+def test_altered_items_are_found_down_to_the_least_similarity(spark):
+    rng = random.Random(12)
+    items = [["".join(rng.choices("abcdefgh", k=6)) for _ in range(49)] for _ in range(600)]
+    altered = [" ".join(t[:20] + ["changed"] + t[21:]) for t in items]  # 40 of 50 shingles are shared
+    frame = lambda texts, key: spark.createDataFrame(list(enumerate(texts)), f"{key} bigint, text string")
+    got = decontamination.contaminated(frame(altered, "doc_id"), frame([" ".join(t) for t in items], "item_id")).collect()
+    found = {(r.doc_id, r.item_id, r.similarity) for r in got}
+    # Fingerprints of so different texts lie too far apart in fewer than 1 of 1,000 cases.
+    assert found <= {(i, i, 0.8) for i in range(600)} and len(found) >= 597
