@@ -1,6 +1,7 @@
 """Operators for preparing text corpora that language models are trained on.
 
 Each module holds one operator: decontamination, quality and toxicity scores,
-near-duplicate groups, language prediction, source mixing, quality rules, token
-counts, pseudonyms and sharding.  ``queries`` applies them to a folder of tables.
+near-duplicate texts and embeddings, language prediction, source mixing, quality rules, token
+counts, pseudonyms, sharding, dataset manifests and spelling variants.  ``queries`` applies them
+to a folder of tables.
 """

@@ -1,4 +1,4 @@
-"""The corpus operators applied to the tables ``documents``, ``labels`` and ``benchmark`` of a folder."""
+"""The corpus operators applied to the tables ``documents``, ``embeddings``, ``labels`` and ``benchmark`` of a folder."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.llm import (decontamination, language, mixing, near_duplicates, pseudonyms, quality_rules, quality_score,
-                         sharding, token_counts, toxicity)
+from lectern.llm import (decontamination, embedding_duplicates, language, mixing, near_duplicates, pseudonyms, quality_rules,
+                         quality_score, sharding, token_counts, toxicity)
 from lectern.llm.common import table
 from lectern.session import run_folder
 
@@ -80,3 +80,8 @@ def pseudonymous_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """The shard of every document."""
     return sharding.place(table(spark, root, "documents").select("doc_id"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The number of links, the group and the verdict for every embedding."""
+    return embedding_duplicates.near_duplicate_vectors(table(spark, root, "embeddings"))
