@@ -5,9 +5,9 @@ shingles of five words.  Wherever a document has a shingle of an item, the windo
 of the item's length that lines up with it is taken.  (A window without any
 shingle of an item has similarity 0, so nothing is lost.)  Each window gets a
 64-bit SimHash.  The fingerprints are cut into four blocks of 16 bits; if two
-differ in at most 19 bits, at least one block differs in at most 4, so items are
-stored under every value within 4 bits of each block, and one lookup per block
-finds every item within the radius.  Each such candidate is then judged by its
+differ in at most 19 bits, at least one block differs in at most 4.  Items are stored
+under every value within 2 bits of each block, and windows look up every value within
+2 bits of theirs: two values within 4 bits of each other always meet half-way.  Each such candidate is then judged by its
 exact similarity: shingles weigh as often as they occur, and the shared weight is
 divided by the joint weight.  Exact copies are always found; at similarity 0.8 fewer
 than 1 in 1,000 altered copies lie beyond the radius and are missed.  Only DataFrame
@@ -21,12 +21,14 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lectern.llm.common import small_or_not
 from lectern.session import materialize
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 4, 16, 4
-RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
+# Bits that items and windows each go towards the other in a block.
+BLOCKS, BLOCK_BITS, HALF_WAY = 4, 16, 2
+RADIUS = BLOCKS * (2 * HALF_WAY + 1) - 1
 # Item shingles that are broadcast at once (three numbers each); a larger benchmark is handled in parts.
 BROADCAST_SHINGLES = 500_000
 
@@ -63,6 +65,16 @@ def _windows(docs: DataFrame, items: DataFrame) -> DataFrame:
                         F.sort_array(F.slice("hashes", start + 1, stop - start)).alias("s")).distinct()
 
 
+def _lookups(prints: DataFrame, fp: str) -> DataFrame:
+    """``prints`` with every ``block`` of the fingerprint and each ``value`` within reach of it."""
+    near = [sum(1 << b for b in bits) for k in range(HALF_WAY + 1) for bits in combinations(range(BLOCK_BITS), k)]
+    near = F.split(F.lit(",".join(map(str, near))), ",").cast("array<int>")
+    block = lambda b: F.shiftrightunsigned(fp, b * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)).cast("int")
+    blocks = F.array(*[F.struct(F.lit(b).alias("block"), block(b).alias("middle")) for b in range(BLOCKS)])
+    return (prints.select("*", F.inline(blocks)).select("*", F.explode(near).alias("flip"))
+            .withColumn("value", F.col("middle").bitwiseXOR(F.col("flip"))).drop("middle", "flip"))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``(doc_id, item_id, similarity, start_word)`` for every document that holds an item.
 
@@ -84,23 +96,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
         windows = hashed.select("doc_id", F.lit(0).alias("start"), F.col("hashes").alias("s")).limit(0)
 
     fingerprint, numbered = F.expr(SIMHASH), F.expr(NUMBERED)
-    block = lambda fp, b: F.shiftrightunsigned(fp, b * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
-    blocks = lambda fp: F.array(*[F.struct(F.lit(b).alias("block"), block(fp, b).alias("value")) for b in range(BLOCKS)])
-    near = [sum(1 << b for b in bits) for k in range(BLOCK_RADIUS + 1) for bits in combinations(range(BLOCK_BITS), k)]
-    near = F.split(F.lit(",".join(map(str, near))), ",").cast("array<bigint>")
-
     items = materialize(items.select("item_id", F.sort_array("hashes").alias("s"))
                         .select("item_id", fingerprint.alias("item_fp"), numbered.alias("item")), "benchmark_fingerprints")
-    windows = materialize(windows.select("doc_id", "start", fingerprint.alias("fp"), numbered.alias("window")), "windows")
-    index = (items.select("item_id", "item_fp", F.explode(blocks(F.col("item_fp"))).alias("at"))
-             .select("item_id", "item_fp", "at.block", "at.value", F.explode(near).alias("flip"))
-             .select("item_id", "item_fp", "block", F.col("value").bitwiseXOR(F.col("flip")).alias("value")))
-    probes = windows.select("*", F.explode(blocks(F.col("fp"))).alias("at")).select("doc_id", "start", "fp", "window", "at.*")
+    windows = materialize(windows.select("doc_id", "start", fingerprint.alias("fp"), numbered.alias("window"),
+                                         F.monotonically_increasing_id().alias("place")), "windows")
+    index = materialize(_lookups(items.select("item_id", "item_fp"), "item_fp"), "benchmark_index")
+    # Only numbers take part in the lookup; the shingles join those that it finds.
+    found = (_lookups(windows.select("place", "fp"), "fp").join(small_or_not(index), ["block", "value"])
+             .where(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= RADIUS).select("place", "item_id").distinct())
     shared = F.size(F.array_intersect("window", "item"))
     likeness = shared / (F.size("window") + F.size("item") - shared)
-    return (probes.join(index, ["block", "value"])
-            .where(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= RADIUS)
-            .join(items.select("item_id", "item"), "item_id")
+    return (found.join(windows, "place").join(items.select("item_id", "item"), "item_id")
             .select("doc_id", "item_id", "start", likeness.alias("similarity"))
             .where(F.col("similarity") >= similarity)
             .groupBy("doc_id", "item_id")

@@ -115,3 +115,33 @@ def test_altered_items_are_found_down_to_the_least_similarity(spark):
     found = {(r.doc_id, r.item_id, r.similarity) for r in got}
     # Fingerprints of so different texts lie too far apart in fewer than 1 of 1,000 cases.
     assert found <= {(i, i, 0.8) for i in range(600)} and len(found) >= 597
+
+
+def test_large_benchmarks_equal_all_windows(spark):
+    """Thousands of items, against the exact similarity of every window of every document."""
+    rng = random.Random(21)
+    word = lambda: "".join(rng.choices("abcdefghij", k=4))
+    items = {i: [word() for _ in range(rng.randrange(25, 40))] for i in range(4000)}
+    docs = {}
+    for d in range(60):
+        text = [word() for _ in range(30)]
+        for i in rng.sample(range(4000), 2):
+            copy = list(items[i])
+            copy[rng.choice([0, 1, 2, len(copy) - 1])] = "changed"
+            text += copy + [word() for _ in range(10)]
+        docs[d] = text
+    grams = lambda t: [tuple(t[k:k + 5]) for k in range(len(t) - 4)]
+    want = set()
+    for i, item in items.items():
+        own = set(grams(item))
+        for d, text in docs.items():
+            shingles = grams(text)
+            if own.isdisjoint(shingles):
+                continue
+            for k in range(len(shingles)):
+                window = set(shingles[k:k + len(own)])
+                if len(own & window) >= 0.8 * len(own | window):
+                    want.add((d, i))
+    frame = lambda texts, key: spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], f"{key} bigint, text string")
+    got = decontamination.contaminated(frame(docs, "doc_id"), frame(items, "item_id")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == want and len(want) > 100
