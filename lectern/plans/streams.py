@@ -82,5 +82,5 @@ def paths_refresh_stream(spark: SparkSession, root: str) -> DataFrame:
     t = TalkTables(spark, root)
     run_until_drained(J.refresh_paths(_stream(spark, root, "tag_changes", CHANGE_SCHEMA),
                                       t.talks, t.details, t.tags,
-                                      f"{run}/landed", f"{run}/paths", f"{run}/checkpoint"))
+                                      f"{run}/members", f"{run}/paths", f"{run}/checkpoint"))
     return J.read_paths(spark, f"{run}/paths")

@@ -47,9 +47,13 @@ def batch_path(target: str, batch_id: int) -> str:
     return f"{target}/batch={batch_id}"
 
 
-def write_batch(df: DataFrame, target: str, batch_id: int) -> None:
-    """Overwrite this batch's own folder: a replay of the batch rewrites the same rows."""
-    df.write.mode("overwrite").parquet(batch_path(target, batch_id))
+def write_batch(df: DataFrame, target: str, batch_id: int, by: str | None = None) -> None:
+    """Overwrite this batch's own folder: a replay of the batch rewrites the same rows.
+
+    ``by`` names a column whose values get a folder each, so that readers can pick some of them.
+    """
+    writer = df.write.mode("overwrite")
+    (writer.partitionBy(by) if by else writer).parquet(batch_path(target, batch_id))
 
 
 def with_batch(schema: T.StructType) -> T.StructType:
@@ -59,7 +63,8 @@ def with_batch(schema: T.StructType) -> T.StructType:
 
 def read_batches(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """All batch folders of a batch log (``batch`` column included)."""
-    return spark.read.schema(with_batch(schema)).parquet(target)
+    wanted = with_batch(schema)
+    return spark.read.schema(wanted).parquet(target).select(*wanted.fieldNames())
 
 
 def run_until_drained(query: StreamingQuery) -> None:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lectern.functions.text import normal_form
-from lectern.functions.time import utc_hour
+from lectern.functions.time import utc_date, utc_hour
 from lectern.operators.accounts import accepted_accounts, decide_signups, resolve_logins, signup_claims, taken_names
 from lectern.operators.catalog import build_catalog
-from lectern.operators.paths import PATH_THEMES, PATH_SCHEMA, learning_paths
+from lectern.operators.paths import PATH_THEMES, PATH_SCHEMA, paths_from_members, theme_members
 from lectern.operators.recommend import request_status
 from lectern.session import materialize
 from lectern.streaming.common import (
@@ -33,24 +33,36 @@ def _start(stream: DataFrame, checkpoint: str, once: bool = True, **sink):
     return writer
 
 
-def _new_rows(df: DataFrame, landed: str, batch_id: int, schema: T.StructType, key: str) -> DataFrame:
-    """The rows of a batch whose ``key`` no earlier batch has landed, each key once.
+def _day(time: str) -> Column:
+    """The UTC day of an event as text, 'none' without a time."""
+    return F.coalesce(utc_date(time).cast("string"), F.lit("none"))
 
-    Keys are compared with everything that has landed, however long ago, so a
-    very late row counts and a very late repeat does not.  A replayed batch sees
-    the same earlier batches and gives the same rows.
+
+def _new_rows(df: DataFrame, landed: str, batch_id: int, key: str, time: str) -> DataFrame:
+    """The rows of a batch whose ``key`` no earlier batch has landed, each key once, with their ``day``.
+
+    Repeats of a key are equal rows and so lie on one day.  What has landed is kept in a folder
+    for each day, and only the days of this batch are read, however much has landed since: a very late row
+    counts and a very late repeat does not.  A replayed batch sees the same earlier batches and gives the same rows.
     """
-    rows = df.dropDuplicates([key])
+    rows = df.dropDuplicates([key]).withColumn("day", _day(time))
     if batch_id == 0:
         return rows
-    earlier = read_batches(df.sparkSession, landed, schema).where(F.col("batch") < batch_id)
-    return rows.join(earlier.select(key), key, "left_anti").select(*df.columns)
+    days = [r.day for r in rows.select("day").distinct().collect()]  # days of a calendar
+    schema = T.StructType([df.schema[key], T.StructField("day", T.StringType())])
+    earlier = read_batches(df.sparkSession, landed, schema).where((F.col("batch") < batch_id) & F.col("day").isin(days))
+    return rows.join(earlier.select(key), key, "left_anti").select(*rows.columns)
+
+
+def _land(rows: DataFrame, target: str, batch_id: int, key: str) -> None:
+    """Write the rows of a batch by day; busy days are split over tasks and quiet ones share them."""
+    write_batch(rows.repartitionByRange("day", key), target, batch_id, by="day")
 
 
 def land_tag_changes(changes: DataFrame, target: str, checkpoint: str, once: bool = True):
     """Land the change stream with each ``change_id`` once, one batch folder per micro-batch."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(_new_rows(df, target, batch_id, CHANGE_SCHEMA, "change_id"), target, batch_id)
+        _land(_new_rows(df, target, batch_id, "change_id", "changed_at"), target, batch_id, "change_id")
 
     return _start(changes, checkpoint, once).foreachBatch(batch).start()
 
@@ -58,7 +70,7 @@ def land_tag_changes(changes: DataFrame, target: str, checkpoint: str, once: boo
 def count_watch_requests(requests: DataFrame, target: str, checkpoint: str, once: bool = True):
     """Land each watch request once; :func:`watch_counts` counts them by talk and hour."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(_new_rows(df, target, batch_id, WATCH_SCHEMA, "request_id"), target, batch_id)
+        _land(_new_rows(df, target, batch_id, "request_id", "ts"), target, batch_id, "request_id")
 
     return _start(requests, checkpoint, once).foreachBatch(batch).start()
 
@@ -175,8 +187,8 @@ def classify_watch_stream(requests: DataFrame, stored_ids: DataFrame, target: st
                           once: bool = True):
     """Status of each distinct watch request against the stored catalog, as they arrive."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        fresh = _new_rows(df, target, batch_id, WATCH_STATUS_OUT, "request_id")
-        write_batch(request_status(fresh, stored_ids).select("request_id", "status"), target, batch_id)
+        fresh = _new_rows(df, target, batch_id, "request_id", "ts")
+        _land(request_status(fresh, stored_ids).select("request_id", "status", "day"), target, batch_id, "request_id")
 
     return _start(requests, checkpoint, once).foreachBatch(batch).start()
 
@@ -184,35 +196,43 @@ def classify_watch_stream(requests: DataFrame, stored_ids: DataFrame, target: st
 WATCH_STATUS_OUT = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("status", T.StringType())])
 
 
+THEME_MEMBERS = T.StructType([
+    T.StructField("_id", T.StringType()), T.StructField("publishedAt", T.StringType()),
+    T.StructField("seconds", T.LongType()), T.StructField("theme", T.StringType()),
+])
+
+
 def refresh_paths(changes: DataFrame, talks: DataFrame, details: DataFrame, tags: DataFrame,
-                  landed: str, target: str, checkpoint: str, themes=PATH_THEMES, once: bool = True):
+                  members: str, target: str, checkpoint: str, themes=PATH_THEMES, once: bool = True):
     """Keep the path collection (partitioned by ``main_tag``) current as tags are added.
 
-    Each micro-batch lands its change rows in its own folder, then rebuilds only
-    the themes it touched, from the raw tables plus every landed change (each
-    ``change_id`` once), and overwrites just those ``main_tag`` partitions.  A
-    replayed batch lands the same rows and rebuilds the same partitions.
+    The talks of each theme are stored under ``members``, a folder for each batch and theme.  The first
+    micro-batch fills it from the raw tables.  Later ones add the talks that are new to a theme, for which they
+    look up those talks alone, and write the paths of the themes they touched from the stored members.
+    A replayed batch adds the same talks and writes the same paths.
     """
-    spark = talks.sparkSession
-    theme_list = list(themes)
-
-    def rebuild(touched) -> None:
-        added = (read_batches(spark, landed, CHANGE_SCHEMA)
-                 .dropDuplicates(["change_id"]).select("id", "tag"))
-        all_tags = tags.select("id", "tag").unionByName(added)
-        paths = learning_paths(build_catalog(talks, details, all_tags, None), touched)
-        (paths.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("main_tag").parquet(target))
+    spark, theme_list = talks.sparkSession, list(themes)
+
+    def catalog_members(tagged: DataFrame) -> DataFrame:
+        ids = tagged.select("id").distinct()
+        rows = build_catalog(talks.join(ids, "id", "left_semi"), details.join(ids, "id", "left_semi"), tagged, None)
+        return theme_members(rows, theme_list).select(*THEME_MEMBERS.fieldNames())
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = df.where(F.col("tag").isNotNull())
-        write_batch(rows, landed, batch_id)
-        # The touched themes are a subset of the fixed theme list: a bounded collect.
-        touched = [r.tag for r in rows.where(F.col("tag").isin(theme_list)).select("tag").distinct().collect()]
+        added = df.where(F.col("tag").isin(theme_list)).select("id", "tag").distinct()
         if batch_id == 0:
             touched = theme_list
-        if touched:
-            rebuild(touched)
+            added = added.union(tags.where(F.col("tag").isin(theme_list)).select("id", "tag")).distinct()
+        else:
+            touched = [r.tag for r in added.select("tag").distinct().collect()]  # some of the themes
+            if not touched:
+                return
+            stored = read_batches(spark, members, THEME_MEMBERS).where((F.col("batch") < batch_id) & F.col("theme").isin(touched))
+            added = added.join(stored.select(F.col("_id").alias("id"), F.col("theme").alias("tag")), ["id", "tag"], "left_anti")
+        write_batch(catalog_members(added), members, batch_id, by="theme")
+        current = read_batches(spark, members, THEME_MEMBERS).where((F.col("batch") <= batch_id) & F.col("theme").isin(touched))
+        (paths_from_members(current).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("main_tag").parquet(target))
 
     return _start(changes, checkpoint, once).foreachBatch(batch).start()
 
