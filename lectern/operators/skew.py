@@ -3,7 +3,7 @@
 The talk data has hot keys by construction: one flagship talk draws a large share
 of all requests and links, and one tag sits on almost half of the talks.  A plain
 shuffle join or window sends every row of such a key to one task.  These helpers
-keep per-task work bounded whatever the share of the hottest key.
+split such a key by its number of rows, so that tasks get about equal work whatever its share.
 """
 
 from __future__ import annotations
@@ -13,22 +13,24 @@ from pyspark.sql import functions as F
 
 from lectern.session import materialize
 
-# Keys holding at least this share of a side's rows are split across buckets.
-HOT_SHARE = 0.01
-# Number of buckets a hot key is split into.
-SALT_BUCKETS = 32
+# Parts that a task's even share of the rows is made of: a key with more rows than a part is split.
+PARTS_PER_TASK = 8
 
 
 def _keys(key) -> list:
     return [key] if isinstance(key, str) else list(key)
 
 
-def hot_keys(df: DataFrame, key, share: float = HOT_SHARE) -> DataFrame:
-    """Non-null values of ``key`` (a column or list of columns) holding at least ``share`` of the rows.
+def _tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    There can be at most ``1 / share`` of them, so the result is small by
-    construction and safe to broadcast.  The count per key is a partial
-    (map-side) aggregation, so the hot key itself is never gathered.
+
+def hot_keys(df: DataFrame, key, tasks: int | None = None) -> DataFrame:
+    """Non-null values of ``key`` (a column or list of columns) with too many rows for one part, and their ``splits``.
+
+    A part is an eighth of what each of ``tasks`` (by default the number of shuffle partitions) would
+    get if rows were dealt evenly.  So there are fewer than ``8 * tasks`` such keys, and the result is safe
+    to broadcast.  The count per key is a partial (map-side) aggregation, so the hot key itself is never gathered.
     """
     keys = _keys(key)
     nonnull = F.lit(True)
@@ -36,39 +38,40 @@ def hot_keys(df: DataFrame, key, share: float = HOT_SHARE) -> DataFrame:
         nonnull = nonnull & F.col(k).isNotNull()
     counts = df.where(nonnull).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).scalar()  # reads the same exchange
-    return counts.where(F.col("_n") >= total * F.lit(share)).select(*keys)
-
-
-def salted_join(big: DataFrame, small: DataFrame, key, how: str = "inner",
-                share: float = HOT_SHARE, buckets: int = SALT_BUCKETS, hot: DataFrame | None = None) -> DataFrame:
-    """Equi-join on ``key`` that splits the hot keys of ``big`` over ``buckets`` tasks.
-
-    Rows of ``big`` with a hot key get a salt from a hash of the whole row (so a
-    retried task salts identically); the matching ``small`` rows are copied once
-    per salt.  Only hot keys are copied, so ``small`` grows by at most
-    ``buckets / share`` rows per hot key.  Rows of ``big`` without a key match
-    nothing, so they are spread over the same buckets.  Inner, left, semi and
-    anti joins keep their meaning, because every ``big`` row still meets exactly
-    the ``small`` rows of its key.  The hot keys are found once and stored, so
-    both sides read the same few rows.  Iterative callers pass ``hot`` (a stored
-    :func:`hot_keys` result) to reuse one detection across rounds.
+    splits = F.ceil(F.col("_n") * F.lit(PARTS_PER_TASK * (tasks or _tasks(df))) / total).cast("int")
+    return counts.select(*keys, splits.alias("splits")).where("splits > 1")
+
+
+def _salted(big: DataFrame, keys: list, hot: DataFrame, tasks: int) -> DataFrame:
+    """``big`` with ``_salt``: the part of its key that each row belongs to, 0 for keys that are not split.
+
+    The salt is a hash of the whole row, so a retried task salts identically.
     """
-    keys = _keys(key)
-    if hot is None:
-        hot = materialize(hot_keys(big, keys, share), "hot_keys")
-    hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
-    spread = F.col("_hot")
+    missing = F.lit(False)
     for k in keys:
-        spread = spread | F.col(k).isNull()
-    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]), F.lit(buckets))
-    big_s = (big.join(hot, keys, "left")
-             .withColumn("_salt", F.when(spread, salt.cast("int")).otherwise(F.lit(0)))
-             .drop("_hot"))
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    small_s = (small.join(hot, keys, "left")
-               .withColumn("_salt", F.explode(copies))
-               .drop("_hot"))
-    return big_s.join(small_s, keys + ["_salt"], how).drop("_salt")
+        missing = missing | F.col(k).isNull()
+    splits = F.when(missing, F.lit(tasks)).otherwise(F.coalesce("splits", F.lit(1)))
+    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]), splits)
+    return big.join(hot, keys, "left").withColumn("_salt", salt.cast("int")).drop("splits")
+
+
+def salted_join(big: DataFrame, small: DataFrame, key, how: str = "inner", tasks: int | None = None,
+                hot: DataFrame | None = None) -> DataFrame:
+    """Equi-join on ``key`` that splits the hot keys of ``big`` over as many tasks as their rows need.
+
+    The matching ``small`` rows are copied once for each part of a key.  Rows of ``big`` without a key match
+    nothing, so they are spread over all tasks.  Inner, left, semi and anti joins keep
+    their meaning, because every ``big`` row still meets exactly the ``small`` rows of its key.  The
+    hot keys are found once and stored, so both sides read the same few rows.  Callers
+    that join again pass ``hot`` (a stored :func:`hot_keys` result) to reuse it.
+    """
+    keys, tasks = _keys(key), tasks or _tasks(big)
+    if hot is None:
+        hot = materialize(hot_keys(big, keys, tasks), "hot_keys")
+    hot = F.broadcast(hot)
+    copies = F.sequence(F.lit(0), F.coalesce("splits", F.lit(1)) - 1)
+    small_s = small.join(hot, keys, "left").withColumn("_salt", F.explode(copies)).drop("splits")
+    return _salted(big, keys, hot, tasks).join(small_s, keys + ["_salt"], how).drop("_salt")
 
 
 def ranks_within(df: DataFrame, group_cols, order_cols, name: str = "rank") -> DataFrame:
