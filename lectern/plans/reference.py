@@ -3,11 +3,12 @@
 Each ``sql/<name>.sql`` file is DuckDB SQL over the raw tables registered as
 views under their own names, written the obvious way (no pruning, no salting),
 so that tests can compare every optimised Spark plan with a naive statement of
-the same result.
+the same result.  A statement may read the result of another query by its name.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
@@ -36,12 +37,55 @@ REFERENCE_FILES = {
     "search_daily_tag_counts": "daily_search_tags",
     "related_title_drift": "title_drift",
     "talks_per_year": "yearly_talks",
+    "watch_next_request_job": "watch_answers",
+    "watch_next_links": "link_suggestions",
+    "watch_next_fallback": "tag_suggestions",
+    "watch_next_coverage": "suggestion_coverage",
+    "watch_status_daily": "daily_watch_status",
+    "top_requested_talks": "most_requested",
+    "unknown_talk_requests": "requests_off_catalog",
+    "suggestion_impressions": "impressions",
+    "requests_per_theme_monthly": "monthly_theme_requests",
+    "path_positions": "path_entries",
+    "path_membership_counts": "paths_per_talk",
+    "tag_pages": "search_pages",
+    "tag_search_page": "second_space_page",
+    "tag_search_request_job": "search_answers",
+    "search_result_counts": "search_sizes",
+    "zero_result_searches": "searches_without_match",
+    "search_case_mismatch": "misspelt_searches",
+    "account_load_job": "all_accounts",
+    "username_collisions": "colliding_names",
+    "accounts_after_intake": "grown_accounts",
+    "signup_daily_outcomes": "daily_signups",
+    "login_daily_outcomes": "daily_logins",
+    "login_activity_per_account": "logins_per_account",
+    "accounts_never_matched": "silent_accounts",
+    "catalog_quality_summary": "offences",
+    "speaker_talk_summary": "talks_per_speaker",
+    "tag_popularity": "tag_usage",
+    "theme_keyword_coverage": "keyword_usage",
+    "theme_overlap_histogram": "keywords_per_talk",
 }
 
 
 def reference_sql(name: str) -> str:
-    """The reference SQL text of query ``name``."""
-    return (SQL_DIR / f"{REFERENCE_FILES[name]}.sql").read_text()
+    """The reference SQL text of query ``name``, with the statements of the queries whose results it reads."""
+    needed: dict[str, str] = {}
+
+    def add(query: str) -> None:
+        text = (SQL_DIR / f"{REFERENCE_FILES[query]}.sql").read_text()
+        for other in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
+            if other in REFERENCE_FILES and other not in needed:
+                add(other)
+        needed[query] = text
+
+    add(name)
+    own = needed.pop(name)
+    if not needed:
+        return own
+    tables = ",\n".join(f"{query} AS MATERIALIZED (\n{text})" for query, text in needed.items())
+    return f"WITH {tables}\nSELECT * FROM (\n{own})"
 
 
 def all_reference_sql() -> dict:
