@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import re
-
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+# Number signs such as ½ or ① are no letters.
+NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -19,6 +19,8 @@ from lectern.llm.common import copy_key, fold, is_held_out, letters_only
 SAMPLE_DOCS = 400
 PASSAGE = 80
 DICTIONARY_BYTES = 32768
+# The documents of a language are chosen from this many groups, each of which offers an equal part of four times as many.
+CHOICE_GROUPS = 64
 # Text is encoded in pieces of this size, which bounds the memory for a very long text.
 PIECE = 16384
 # A runner-up within this share of the best length makes the choice uncertain.
@@ -34,8 +36,12 @@ def train(docs: DataFrame, folds: int = 3, held: int = 1) -> dict[str, bytes]:
     known = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0) & (fold("doc_id", folds) != held))
     one = (known.select("lang", "doc_id", copy_key(F.col("text")).alias("_copy"))
            .groupBy("lang", "_copy").agg(F.min("doc_id").alias("doc_id")))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = one.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_DOCS).select("lang", "doc_id")
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    group = F.pmod(F.xxhash64(F.lit("group"), "doc_id"), F.lit(CHOICE_GROUPS))
+    offered = (one.withColumn("n", F.row_number().over(Window.partitionBy("lang", group).orderBy(*order)))
+               .where(F.col("n") <= 4 * SAMPLE_DOCS // CHOICE_GROUPS))
+    chosen = (offered.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
+              .where(F.col("n") <= SAMPLE_DOCS).select("lang", "doc_id"))
     middle = F.substring("text", F.greatest(F.lit(1), F.length("text") / 2).cast("int"), F.lit(PASSAGE))
     rows = known.select("lang", "doc_id", middle.alias("text")).join(chosen, ["lang", "doc_id"])
     texts: dict[str, list[bytes]] = {}

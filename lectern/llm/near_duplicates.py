@@ -215,13 +215,13 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 2) -> Data
     """The rows of ``docs`` without near duplicates: the document that names its group stays.
 
     A document is known by its id, so of rows that repeat an id and text one
-    stays.  Rows without an id stay.
+    stays: the first in the order of their other columns.  Rows without an id stay.
     """
     groups = near_duplicate_groups(docs.where(F.col("doc_id").isNotNull()), shingle, radius)
     chosen = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("kept")).distinct()
     kept = docs.join(chosen, docs["doc_id"] == chosen["kept"], "left_semi")
     # The whole row is carried as one value, so no column of the input can clash with a new one.
-    rows = Window.partitionBy("id", "hash").orderBy("hash")
+    rows = Window.partitionBy("id", "hash").orderBy(F.to_json(F.col("doc").dropFields("text"), {"ignoreNullFields": "false"}))
     once = (kept.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), F.struct("*").alias("doc"))
             .withColumn("n", F.row_number().over(rows)).where("n = 1").select("doc.*"))
     return once.unionByName(docs.where(F.col("doc_id").isNull()))

@@ -11,10 +11,17 @@ Phones are found with a leading + or 0, or in the usual groups of digits; dates
 year-month-day, or with the year last, where the day comes first if that is
 possible.  Not found are bare runs of digits without + or 0, phones dialled with
 00, dates with month names or short years, names and postal addresses.
+
+Query plans and event logs never show the key, but a key derived from it, with which
+pseudonyms could be undone.  Set ``spark.sql.redaction.string.regex`` to
+``pseudonym-[0-9a-f]{32}`` to hide that as well.
 """
 
 from __future__ import annotations
 
+import hashlib
+import hmac
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +51,14 @@ ANY = "|".join([EMAIL, DATE, ADDRESS, CARD, PHONE, SECRET])
 HINT = rf"[0-9@]|AKIA|{NAMES} ?="
 
 
+def derived_key(key: str) -> str:
+    """The text that stands for ``key`` in query plans; the key cannot be found from it."""
+    return "pseudonym-" + hmac.new(key.encode(), b"text pseudonyms", hashlib.sha256).hexdigest()[:32]
+
+
 def _noise(key: str, half: str) -> str:
     """Hexadecimal digits that depend on the key, the round ``r`` and one half of a value."""
-    return f"sha2(concat('{key}', '|', r, '|', {half}, '|', '{key}'), 256)"
+    return f"sha2(concat('{key}', r, '|', {half}), 256)"
 
 
 def _characters(value: str, key: str) -> str:
@@ -94,29 +106,29 @@ def _written_day(value: str, key: str) -> str:
 
 def pseudonym(value: str, key: str) -> str:
     """SQL for the pseudonym of the found value that the SQL name ``value`` holds; invalid values stay."""
-    quoted = key.replace("\\", "\\\\").replace("'", "\\'")
+    secret = derived_key(key)
     octets = f"transform(split({value}, '[.]'), o -> CAST(o AS BIGINT))"
     joined = f"aggregate({octets}, 0L, (n, o) -> n * 256L + o)"
-    address = (f"array_join(transform(array(24, 16, 8, 0), k -> CAST(shiftright({_number(joined, 32, quoted)}, k) & 255L AS STRING)), '.')")
+    address = (f"array_join(transform(array(24, 16, 8, 0), k -> CAST(shiftright({_number(joined, 32, secret)}, k) & 255L AS STRING)), '.')")
     day = f"CAST(datediff(try_to_date({value}, 'yyyy-MM-dd'), DATE'{FIRST_DAY}') AS BIGINT)"
-    date = f"CAST(date_add(DATE'{FIRST_DAY}', CAST({_number(day, 16, quoted)} AS INT)) AS STRING)"
-    body = _characters(f"substring({value}, 1, length({value}) - 1)", quoted)
+    date = f"CAST(date_add(DATE'{FIRST_DAY}', CAST({_number(day, 16, secret)} AS INT)) AS STRING)"
+    body = _characters(f"substring({value}, 1, length({value}) - 1)", secret)
     card = f"""array_join(transform(array({body}), b -> concat(b, element_at(filter(sequence(0, 9),
         d -> luhn_check(concat(regexp_replace(b, '[^0-9]', ''), d))), 1))), '')"""
     # The country code stays; where no separator ends it, it is 1, 7 or two digits.
     parts = "^([+][0-9]{1,3}(?![0-9])|[+](?:[17]|[0-9]{2}))?(.*)$"
     country, local = (f"regexp_extract({value}, '{parts}', {i})" for i in (1, 2))
     return f"""CASE
-        WHEN {value} LIKE '%@%.%' THEN concat({_characters(f"substring_index({value}, '@', 1)", quoted)}, '@', substring_index({value}, '@', -1))
+        WHEN {value} LIKE '%@%.%' THEN concat({_characters(f"substring_index({value}, '@', 1)", secret)}, '@', substring_index({value}, '@', -1))
         WHEN {value} RLIKE '^[0-9]{{1,3}}([.][0-9]{{1,3}}){{3}}$' THEN
             CASE WHEN forall({octets}, o -> o < 256) THEN {address} ELSE {value} END
         WHEN {value} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' THEN
             CASE WHEN try_to_date({value}, 'yyyy-MM-dd') BETWEEN DATE'{FIRST_DAY}' AND DATE'{LAST_DAY}' THEN {date} ELSE {value} END
-        WHEN {value} RLIKE '^[0-9]{{1,2}}[./-][0-9]{{1,2}}[./-][0-9]{{4}}$' THEN {_written_day(value, quoted)}
+        WHEN {value} RLIKE '^[0-9]{{1,2}}[./-][0-9]{{1,2}}[./-][0-9]{{4}}$' THEN {_written_day(value, secret)}
         WHEN {value} RLIKE '^[0-9]([ -]?[0-9]){{12,18}}$' THEN
             CASE WHEN luhn_check(regexp_replace({value}, '[^0-9]', '')) THEN {card} ELSE {value} END
-        WHEN {value} RLIKE '^[+(0-9][0-9 ().-]*$' THEN concat({country}, {_characters(local, quoted)})
-        ELSE {_characters(value, quoted)} END"""
+        WHEN {value} RLIKE '^[+(0-9][0-9 ().-]*$' THEN concat({country}, {_characters(local, secret)})
+        ELSE {_characters(value, secret)} END"""
 
 
 def without_private_values(docs: DataFrame, key: str) -> DataFrame:

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.llm import (decontamination, embedding_duplicates, language, mixing, near_duplicates, pseudonyms, quality_rules,
-                         quality_score, sharding, token_counts, toxicity)
+                         quality_score, sharding, toxicity)
 from lectern.llm.common import table
-from lectern.session import run_folder
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
@@ -54,27 +53,16 @@ def document_rules(spark: SparkSession, root: str) -> DataFrame:
     return quality_rules.verdicts(table(spark, root, "documents"))
 
 
-def token_totals(spark: SparkSession, root: str, tokenizers: str | None = None,
-                 name: str = "byte_bpe_50k") -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, from a fresh rollup of all documents.
-
-    ``tokenizers`` is the folder with the rank file, by default that of the
-    environment variable TOKENIZER_DIR.
-    """
-    ranks = token_counts.read_ranks(spark, f"{tokenizers or os.environ['TOKENIZER_DIR']}/{name}.tiktoken")
-    folder = run_folder(spark, "token_totals")
-    token_counts.commit(spark, folder, "documents", token_counts.count_tokens(table(spark, root, "documents"), ranks, name))
-    return token_counts.totals(spark, folder)
-
-
 def pseudonymous_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with pseudonyms for the personal values in its text.
 
     The setting ``spark.lectern.pseudonymKey`` holds the secret key; without it a
     published one is used, which suits trials only.
     """
-    key = spark.conf.get("spark.lectern.pseudonymKey", "trial")
-    return pseudonyms.without_private_values(table(spark, root, "documents"), key)
+    key = spark.conf.get("spark.lectern.pseudonymKey", None)
+    if not key:
+        warnings.warn("spark.lectern.pseudonymKey is not set: anyone can undo these pseudonyms", stacklevel=2)
+    return pseudonyms.without_private_values(table(spark, root, "documents"), key or "trial")
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ shard.  The joins and hashes are DataFrame functions.
 from __future__ import annotations
 
 import hashlib
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,12 @@ SLOTS = 16381
 
 
 def fill_slots(shards: list[str], slots: int = SLOTS) -> list[int]:
-    """The position in ``shards`` of the shard that owns each slot."""
+    """The position in ``shards`` of the shard that owns each slot.
+
+    ``slots`` must be prime: only then does every step lead through all slots.
+    """
+    if slots < 2 or any(slots % d == 0 for d in range(2, math.isqrt(slots) + 1)):
+        raise ValueError(f"the number of slots must be prime, not {slots}")
     if not 0 < len(shards) <= slots:
         raise ValueError(f"{len(shards)} shards do not fit {slots} slots")
     seeds = [hashlib.sha256(s.encode()).digest() for s in shards]

@@ -134,7 +134,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", folds: int =
         return Model()
     marks = _marks(first)
     plain = [w for words, y in first if not y
-             for w in _windows([w for w in words if not w.startswith(tuple(marks))])[:100]]
+             for w in _windows([w for w in words if not w.startswith(tuple(marks))])]
     try:
         ordinary = zstd.train_dictionary(DICTIONARY_BYTES, plain).as_bytes()
     except zstd.ZstdError:  # too little text to choose from: all of it is the dictionary
