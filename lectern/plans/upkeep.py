@@ -11,11 +11,14 @@ from lectern.operators.repair import repaired_accounts, repaired_tags, tag_spell
 from lectern.session import materialize, run_folder
 from lectern.sources.documents import duplicate_keys
 from lectern.sources.tables import TalkTables
-from lectern.sources.versions import add_version, current_documents, logged_rows
+from lectern.sources.versions import add_version, compact, current_documents, live_writes, logged_rows
 
 CHANGES = T.StructType([T.StructField("change_id", T.LongType()), T.StructField("id", T.StringType()),
                         T.StructField("tag", T.StringType())])
 
+# Writes after which a merge first stores the collection as one version again, so that reads stay fast.
+MOST_WRITES = 20
+
 
 def _one_per_id(rows: DataFrame) -> DataFrame:
     """One whole row per ``_id``: the least by its values, so that every run keeps the same."""
@@ -48,6 +51,8 @@ def merge_into_catalog(tables: TalkTables, path: str, schema: T.StructType, chan
     new = materialize(changes.where(F.col("tag").isNotNull()).dropDuplicates(["change_id"])
                       .join(known, F.col("change_id").eqNullSafe(F.col("_known")), "left_anti")
                       .select(*CHANGES.fieldNames()), "new_changes")
+    if len(live_writes(spark, path)) >= MOST_WRITES:
+        compact(spark, path, schema)
     before = current_documents(spark, path, schema)
     if new.isEmpty():
         return before.drop("version").withColumn("change", F.lit("kept"))
