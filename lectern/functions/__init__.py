@@ -2,6 +2,7 @@
 
 from lectern.functions.text import (
     DURATION_PATTERN,
+    clock_seconds,
     duration_seconds,
     duration_status,
     is_json_object,
@@ -9,10 +10,11 @@ from lectern.functions.text import (
     present,
     title_words,
 )
-from lectern.functions.time import utc_date, utc_hour, utc_month
+from lectern.functions.time import utc_date, utc_hour, utc_month, utc_text
 
 __all__ = [
     "DURATION_PATTERN",
+    "clock_seconds",
     "duration_seconds",
     "duration_status",
     "is_json_object",
@@ -22,4 +24,5 @@ __all__ = [
     "utc_date",
     "utc_hour",
     "utc_month",
+    "utc_text",
 ]

@@ -37,6 +37,17 @@ def duration_status(c) -> Column:
     )
 
 
+def clock_seconds(c) -> Column:
+    """Whole seconds of a duration such as PT1H10M12S, of whose three parts any may be absent, but not all; else null."""
+    found = _col(c).rlike(r"^PT(?=[0-9])([0-9]+H)?([0-9]+M)?([0-9]+S)?\z")
+    total = F.lit(0).cast("bigint")
+    for unit, seconds in (("H", 3600), ("M", 60), ("S", 1)):
+        # The 0 in front stands for an absent part.
+        part = F.concat(F.lit("0"), F.regexp_extract(_col(c), f"([0-9]+){unit}", 1)).try_cast("bigint")
+        total = F.try_add(total, F.try_multiply(part, F.lit(seconds).cast("bigint")))
+    return F.when(found, total)
+
+
 def title_words(c) -> Column:
     """Capitalise each space-separated word and lower-case the rest ('NASA' -> 'Nasa')."""
     return F.initcap(_col(c))

@@ -27,3 +27,15 @@ def utc_hour(c) -> Column:
 def utc_month(c) -> Column:
     """The first day of the timestamp's UTC month."""
     return F.trunc(utc_date(c), "month")
+
+
+def utc_text(c) -> Column:
+    """``YYYY-MM-DDTHH:MM:SSZ`` for a time in this form or a day as YYYY-MM-DD or MM/DD/YYYY; null for anything else.
+
+    The results sort by time.  Days and times that do not exist give null.
+    """
+    text = F.regexp_replace(_col(c), r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$1-$2")
+    formed = text.rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3])(:[0-5][0-9]){2}Z)?\z")
+    day = F.substring(text, 1, 10)
+    time = F.when(F.length(text) == 10, F.lit("T00:00:00Z")).otherwise(F.substring(text, 11, 10))
+    return F.when(formed & day.try_cast("date").isNotNull(), F.concat(day, time))

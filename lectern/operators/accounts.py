@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.text import is_json_object, normal_form, present
+from lectern.functions.time import utc_month
 from lectern.operators.skew import salted_join
 
 SIGNUP_BODY = "username string, password string, userType string"
@@ -34,7 +35,7 @@ def _name_and_status(parsed: DataFrame):
 
 
 def signup_claims(requests: DataFrame) -> DataFrame:
-    """What a decision needs of each sign-up request; the password is not kept."""
+    """What a decision needs of each sign-up or login request; the password is not kept."""
     parsed = parse_bodies(requests, SIGNUP_BODY)
     username, valid, early = _name_and_status(parsed)
     return parsed.select("request_id", "ts", username.alias("username"),
@@ -107,6 +108,31 @@ def resolve_logins(requests: DataFrame, accounts: DataFrame) -> DataFrame:
                        F.when(matched, F.col("_utype")).alias("userType"))
 
 
+def monthly_retention(opened: DataFrame, logins: DataFrame) -> DataFrame:
+    """``(signup_month, months_later, accounts, active)`` for accounts ``opened`` (a stored ``username, ts``).
+
+    ``active`` counts the accounts with a valid login request for their name in that
+    month, not before they were opened.  Every month up to that of the latest request in
+    ``logins`` has a row.  Logins are first reduced to the last one of each name and month,
+    so a name with very many of them is no hot key.
+    """
+    end = logins.agg(utc_month(F.max("ts"))).scalar()
+    accounts = opened.select("username", F.col("ts").alias("_opened"), utc_month("ts").alias("signup_month"))
+    monthly = (signup_claims(logins).where("_valid").groupBy("username", utc_month("ts").alias("month"))
+               .agg(F.max("ts").alias("_last")))
+
+    def later(month):
+        return F.months_between(month, "signup_month").cast("int")
+
+    active = (monthly.join(accounts, "username").where("_last >= _opened")
+              .groupBy("signup_month", later("month").alias("months_later")).agg(F.count(F.lit(1)).alias("active")))
+    cohorts = (accounts.groupBy("signup_month").agg(F.count(F.lit(1)).alias("accounts"))
+               .withColumn("_months", later(end)).where("_months >= 0")
+               .select("signup_month", "accounts", F.explode(F.sequence(F.lit(0), "_months")).alias("months_later")))
+    return (cohorts.join(active, ["signup_month", "months_later"], "left")
+            .select("signup_month", "months_later", "accounts", F.coalesce("active", F.lit(0)).cast("long").alias("active")))
+
+
 def never_matched(accounts: DataFrame, resolutions: DataFrame) -> DataFrame:
     """Accounts no matched login resolves to, with the visible reason."""
     matched = (resolutions.where(F.col("status") == "matched")

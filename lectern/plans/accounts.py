@@ -1,4 +1,4 @@
-"""Account queries and jobs: bulk load, sign-up intake, login resolution."""
+"""Account queries and jobs: bulk load, sign-up intake, login resolution, request logs without passwords."""
 
 from __future__ import annotations
 
@@ -9,11 +9,13 @@ from lectern.functions.time import utc_date
 from lectern.operators.accounts import (
     accepted_accounts,
     malformed_requests,
+    monthly_retention,
     never_matched,
     resolve_logins,
     signup_intake,
     username_collisions as _collisions,
 )
+from lectern.operators.redaction import redacted_requests
 from lectern.operators.sessions import signed_in_hourly
 from lectern.plans.jobs import JobReport, write_keyed
 from lectern.session import materialize, run_folder
@@ -127,3 +129,30 @@ def malformed_request_quarantine(spark: SparkSession, root: str, target: str | N
     bad = malformed_requests(t.signup_requests, t.login_requests)
     bad.write.mode("overwrite").parquet(target or run_folder(spark, "request_quarantine"))
     return bad
+
+
+def signup_retention_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """How many of the accounts opened in each month log in during that month and each later one."""
+    opened = _decisions(spark, root).where("status = 'accepted'").select("username", "ts")
+    return monthly_retention(materialize(opened, "opened_accounts"), TalkTables(spark, root).login_requests)
+
+
+def run_request_redaction_job(logs: dict[str, DataFrame], target: str) -> DataFrame:
+    """Store each request log without passwords in ``target``/<name>_requests.parquet.
+
+    Returns ``log, request_id, ts, status, body`` for the rows of all logs.  No password is written
+    anywhere, not even to an intermediate table.
+    """
+    found = None
+    for name, requests in logs.items():
+        rows = materialize(redacted_requests(requests), "redacted_requests")
+        rows.select(*requests.columns).write.parquet(f"{target}/{name}_requests.parquet")
+        named = rows.select(F.lit(name).alias("log"), "request_id", "ts", "status", "body")
+        found = named if found is None else found.unionByName(named)
+    return found
+
+
+def request_log_redaction_job(spark: SparkSession, root: str) -> DataFrame:
+    """The sign-up and login logs without the passwords they hold."""
+    t = TalkTables(spark, root)
+    return run_request_redaction_job({"signup": t.signup_requests, "login": t.login_requests}, run_folder(spark, "redacted_logs"))

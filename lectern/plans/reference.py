@@ -66,6 +66,9 @@ REFERENCE_FILES = {
     "tag_popularity": "tag_usage",
     "theme_keyword_coverage": "keyword_usage",
     "theme_overlap_histogram": "keywords_per_talk",
+    "related_link_repair_job": "links_to_talks",
+    "signup_retention_monthly": "monthly_retention",
+    "talk_export_repair_job": "one_details_row",
 }
 
 

@@ -1,4 +1,4 @@
-"""Jobs that keep stored collections right: catalog upserts, tag and account repairs."""
+"""Jobs that keep stored collections right: catalog upserts and repairs of tags, accounts, links and details."""
 
 from __future__ import annotations
 
@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lectern.operators.catalog import build_catalog, filter_by_theme
-from lectern.operators.repair import repaired_accounts, repaired_tags, tag_spellings
+from lectern.operators.repair import (
+    linked_talks,
+    read_details,
+    repaired_accounts,
+    repaired_details,
+    repaired_links,
+    repaired_tags,
+    tag_spellings,
+    unreadable_details,
+)
 from lectern.session import materialize, run_folder
 from lectern.sources.documents import duplicate_keys
 from lectern.sources.tables import TalkTables
@@ -20,10 +29,10 @@ CHANGES = T.StructType([T.StructField("change_id", T.LongType()), T.StructField(
 MOST_WRITES = 20
 
 
-def _one_per_id(rows: DataFrame) -> DataFrame:
-    """One whole row per ``_id``: the least by its values, so that every run keeps the same."""
-    rest = [c for c in rows.columns if c != "_id"]
-    return rows.groupBy("_id").agg(F.min(F.struct(*rest)).alias("doc")).select("_id", "doc.*")
+def _one_per_id(rows: DataFrame, key: str = "_id") -> DataFrame:
+    """One whole row per ``key``: the least by its values, so that every run keeps the same."""
+    rest = [c for c in rows.columns if c != key]
+    return rows.groupBy(key).agg(F.min(F.struct(*rest)).alias("doc")).select(key, "doc.*")
 
 
 def load_catalog(tables: TalkTables, path: str) -> T.StructType:
@@ -107,3 +116,37 @@ def run_account_repair_job(accounts: DataFrame, target: str) -> DataFrame:
 def account_name_repair_job(spark: SparkSession, root: str) -> DataFrame:
     """The username and the outcome of the repair for every account."""
     return run_account_repair_job(TalkTables(spark, root).accounts, run_folder(spark, "account_repair"))
+
+
+def run_link_repair_job(talks: DataFrame, related: DataFrame, target: str) -> DataFrame:
+    """Store the links that lead to a talk in ``target``/related_talks.parquet and the other rows in ``target``/unresolved."""
+    linked = linked_talks(talks, related)
+    links = materialize(repaired_links(linked), "repaired_links")
+    links.drop("repair").write.parquet(f"{target}/related_talks.parquet")
+    linked.where("target IS NULL").select("edge.*").write.parquet(f"{target}/unresolved")
+    return links
+
+
+def related_link_repair_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every watch-next link with a talk as its target, and how the target was found."""
+    t = TalkTables(spark, root)
+    return run_link_repair_job(t.talks, t.related, run_folder(spark, "link_repair"))
+
+
+def run_export_repair_job(talks: DataFrame, details: DataFrame, target: str) -> DataFrame:
+    """Store one details row per id and each talk once, under the names of their tables in ``target``.
+
+    Lengths and dates that cannot be read go to ``target``/unreadable for review.
+    """
+    read = read_details(details)
+    rows = materialize(repaired_details(read), "repaired_details")
+    rows.drop("conflict").write.parquet(f"{target}/talk_details.parquet")
+    _one_per_id(talks, "id").write.parquet(f"{target}/talks.parquet")
+    unreadable_details(read).write.parquet(f"{target}/unreadable")
+    return rows
+
+
+def talk_export_repair_job(spark: SparkSession, root: str) -> DataFrame:
+    """One details row for each talk, with a readable length and date."""
+    t = TalkTables(spark, root)
+    return run_export_repair_job(t.talks, t.details, run_folder(spark, "export_repair"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lectern.plans import accounts, catalog, graph, paths, quality, search, watch
+from lectern.plans import accounts, catalog, graph, paths, quality, search, upkeep, watch
 from lectern.plans.reference import REFERENCE_FILES, reference_sql
 from tests.helpers import duck_rows, rows_of
 
@@ -58,6 +58,9 @@ QUERIES = {
     "tag_popularity": quality.tag_popularity,
     "theme_keyword_coverage": quality.theme_keyword_coverage,
     "theme_overlap_histogram": quality.theme_overlap_histogram,
+    "related_link_repair_job": upkeep.related_link_repair_job,
+    "signup_retention_monthly": accounts.signup_retention_monthly,
+    "talk_export_repair_job": upkeep.talk_export_repair_job,
 }
 
 
