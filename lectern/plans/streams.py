@@ -27,7 +27,9 @@ from lectern.streaming.common import (
 
 
 def _stream(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
-    return read_stream(spark, root, schema, pattern=f"{name}.parquet")
+    """A stream over one raw table, stored as a single file or as a folder of files."""
+    # Spark streams a single file only if its path is a pattern; this one matches the table alone.
+    return read_stream(spark, f"{root}/{{{name}}}.parquet", schema)
 
 
 def tag_change_dedupe_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -1,14 +1,17 @@
 """Streaming jobs survive a stop and a restart, and end equal to the batch result."""
 
 import datetime as dt
+import os
 import tempfile
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from lectern.operators.catalog import build_catalog
 from lectern.operators.paths import learning_paths
+from lectern.plans import streams
 from lectern.sources.tables import TalkTables
 from lectern.streaming import jobs as J
 from lectern.streaming.common import CHANGE_SCHEMA, SEARCH_SCHEMA, WATCH_SCHEMA, read_batches, read_stream, run_until_drained
@@ -93,3 +96,25 @@ def test_search_counts_stream_equals_batch(spark, sf001):
         f"SELECT timestamp_micros(unix_micros(ts) - pmod(unix_micros(ts), 3600000000)) AS hour, "
         f"lower(trim(tag)) AS tag, count(*) AS requests FROM parquet.`{sf001}/search_requests.parquet` GROUP BY 1, 2"))
     assert got == want
+
+
+@pytest.mark.parametrize("query, table", [
+    ("login_resolution_stream", "login_requests"),
+])
+def test_a_table_may_be_a_folder_of_files(spark, data_dir, query, table):
+    source = f"{data_dir}/sf0.001"
+    found = []
+    for files in (1, 2):
+        root = tempfile.mkdtemp(prefix="stream-tables-")
+        for other in os.listdir(source):
+            if other != f"{table}.parquet":
+                os.symlink(f"{source}/{other}", f"{root}/{other}")
+        rows = pq.read_table(f"{source}/{table}.parquet").slice(0, 40)
+        if files == 1:
+            pq.write_table(rows, f"{root}/{table}.parquet")
+        else:
+            os.makedirs(f"{root}/{table}.parquet")
+            pq.write_table(rows.slice(0, 15), f"{root}/{table}.parquet/part-0.parquet")
+            pq.write_table(rows.slice(15), f"{root}/{table}.parquet/part-1.parquet")
+        found.append(rows_of(getattr(streams, query)(spark, root)))
+    assert found[0] and found[0] == found[1]
