@@ -102,6 +102,7 @@ def test_search_counts_stream_equals_batch(spark, sf001):
     ("login_resolution_stream", "login_requests"),
     ("signup_intake_stream", "signup_requests"),
     ("paths_refresh_stream", "tag_changes"),
+    ("tag_change_dedupe_stream", "tag_changes"),
 ])
 def test_a_table_may_be_a_folder_of_files(spark, data_dir, query, table):
     source = f"{data_dir}/sf0.001"
