@@ -105,6 +105,7 @@ def test_search_counts_stream_equals_batch(spark, sf001):
     ("tag_change_dedupe_stream", "tag_changes"),
     ("trending_search_tags_stream", "search_requests"),
     ("watch_counts_stream", "watch_requests"),
+    ("watch_request_status_stream", "watch_requests"),
 ])
 def test_a_table_may_be_a_folder_of_files(spark, data_dir, query, table):
     source = f"{data_dir}/sf0.001"
