@@ -19,16 +19,21 @@ BANDS, ROWS = 16, 8
 MIN_SIMILARITY = 0.8
 
 
-def shingle_hashes(details: DataFrame) -> DataFrame:
-    """``(id, h)``: distinct 64-bit hashes of each id's word 3-grams."""
+def shingle_sets(details: DataFrame) -> DataFrame:
+    """``(id, s)``: the sorted distinct 64-bit hashes of each id's word 3-grams.
+
+    The descriptions of an id are brought together first, since they are far smaller than their hashes.
+    """
     words = F.filter(F.split(F.lower(F.col("description")), r"\s+"), lambda w: w != "")
     grams = F.transform(F.sequence(F.lit(1), F.size("_w") - 2),
                         lambda i: F.concat_ws(" ", F.slice("_w", i, 3)))
     return (details.where(F.col("description").isNotNull())
+            .groupBy("id").agg(F.collect_set("description").alias("_d"))
+            .select("id", F.explode("_d").alias("description"))
             .select("id", words.alias("_w"))
             .where(F.size("_w") >= 3)
             .select("id", F.explode(grams).alias("_g"))
-            .select("id", F.xxhash64("_g").alias("h")).distinct())
+            .groupBy("id").agg(F.sort_array(F.collect_set(F.xxhash64("_g"))).alias("s")))
 
 
 def near_duplicates(details: DataFrame, bands: int = BANDS, rows: int = ROWS,
@@ -37,29 +42,26 @@ def near_duplicates(details: DataFrame, bands: int = BANDS, rows: int = ROWS,
 
     Ids with the same shingles count as one text until the end, so that a
     description copied many times is compared once; its ids are paired in the
-    last step only, since every pair is part of the result.
+    last step only, since every pair is part of the result.  Only signatures are stored; the
+    shingles of candidates are taken from their descriptions again.
     """
-    sets = (shingle_hashes(details).groupBy("id").agg(F.sort_array(F.collect_set("h")).alias("s"))
-            .withColumn("text", F.xxhash64("s")))
-    sets = materialize(sets, "shingle_sets")
-    texts = materialize(sets.select("text", "s").dropDuplicates(["text"]), "shingle_texts")
     k = bands * rows
-    sig = (texts.select("text", F.explode("s").alias("h")).groupBy("text")
+    sig = (shingle_sets(details).select("id", F.xxhash64("s").alias("text"), F.explode("s").alias("h")).groupBy("id", "text")
            .agg(*[F.min(F.xxhash64(F.lit(j), "h")).alias(f"m{j}") for j in range(k)]))
-    band_keys = F.array(*[
-        F.struct(F.lit(b).alias("band"),
-                 F.xxhash64(*[F.col(f"m{b * rows + r}") for r in range(rows)]).alias("key"))
-        for b in range(bands)])
-    buckets = materialize(sig.select("text", F.explode(band_keys).alias("_b")).select("text", "_b.band", "_b.key"),
-                          "shingle_bands")
+    band_keys = F.array(*[F.xxhash64(*[F.col(f"m{b * rows + r}") for r in range(rows)]) for b in range(bands)])
+    ids = materialize(sig.select("id", "text", band_keys.alias("keys")), "signatures")
+    texts = materialize(ids.groupBy("text").agg(F.min(F.struct("id", "keys")).alias("_f")).select("text", "_f.*"), "distinct_texts")
+    buckets = texts.select("text", F.posexplode("keys").alias("band", "key"))
     pairs = (buckets.withColumnRenamed("text", "a").join(buckets.withColumnRenamed("text", "b"), ["band", "key"])
              .where(F.col("a") < F.col("b")).select("a", "b").distinct())
-    scored = (pairs.join(texts.select(F.col("text").alias("a"), F.col("s").alias("sa")), "a")
-              .join(texts.select(F.col("text").alias("b"), F.col("s").alias("sb")), "b"))
+    pairs = materialize(pairs, "candidate_pairs")
+    needed = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("text")).distinct(), "text").select("id", "text")
+    sets = materialize(shingle_sets(details.join(needed, "id", "left_semi")).join(needed, "id").select("text", "s"), "candidate_sets")
+    scored = (pairs.join(sets.select(F.col("text").alias("a"), F.col("s").alias("sa")), "a")
+              .join(sets.select(F.col("text").alias("b"), F.col("s").alias("sb")), "b"))
     sim = F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))
     close = scored.select("a", "b", sim.cast("double").alias("similarity")).where(F.col("similarity") >= min_similarity)
     same = texts.select(F.col("text").alias("a"), F.col("text").alias("b"), F.lit(1.0).alias("similarity"))
-    ids = sets.select("text", "id")
     found = (close.unionByName(same).join(ids.select(F.col("text").alias("a"), F.col("id").alias("x")), "a")
              .join(ids.select(F.col("text").alias("b"), F.col("id").alias("y")), "b")
              .where((F.col("a") != F.col("b")) | (F.col("x") < F.col("y"))))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lectern.functions.text import is_json_object
+from lectern.operators import similarity
 from lectern.operators.catalog import edge_lists, theme_overlap
 from lectern.operators.graph import linked_groups
 from lectern.operators.models import description_text
@@ -16,6 +17,7 @@ from lectern.plans.accounts import run_signup_intake_job
 from lectern.plans.catalog import read_talk_inputs
 from lectern.plans.jobs import write_keyed
 from lectern.plans.paths import run_learning_path_job
+from lectern.session import materialize
 from lectern.streaming import jobs as J
 from lectern.streaming.common import CHANGE_SCHEMA, SEARCH_SCHEMA, WATCH_SCHEMA, read_batches, read_stream, run_until_drained
 from tests.helpers import rows_of
@@ -142,3 +144,17 @@ def test_both_jobs_read_the_same_tags_from_csv(spark, tmp_path):
     assert {r.tag for r in tags.collect()} == {theme, "Mars"}
     report = run_learning_path_job(spark, str(tmp_path), str(tmp_path / "out"), fmt="csv", themes=[theme], log=lambda _: None)
     assert [r._id for r in report.rows.collect()] == [theme] and report.written == 1
+
+
+def test_only_candidates_keep_their_shingles(spark, monkeypatch):
+    stored = {}
+
+    def keep(df, job):
+        stored[job] = materialize(df, job)
+        return stored[job]
+
+    monkeypatch.setattr(similarity, "materialize", keep)
+    texts = [(f"{i}", " ".join(f"w{i} {j}" for j in range(30))) for i in range(20)]
+    details = spark.createDataFrame([*texts, ("copy", texts[0][1] + " end")], "id string, description string")
+    assert [(r.id_a, r.id_b) for r in near_duplicates(details).collect()] == [("0", "copy")]
+    assert {job: df.count() for job, df in stored.items() if "s" in df.columns} == {"candidate_sets": 2}
