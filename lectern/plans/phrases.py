@@ -24,7 +24,7 @@ def key_phrases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def phrase_document_frequency(spark: SparkSession, root: str) -> DataFrame:
-    return P.phrase_frequency(P.phrase_counts(P.documents(TalkTables(spark, root).details)))
+    return P.phrase_frequency(P.phrase_counts(TalkTables(spark, root).details))
 
 
 def phrase_trends_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -51,22 +51,23 @@ def stored_phrase_agreement(spark: SparkSession, root: str) -> DataFrame:
     return P.phrase_agreement(details, P.key_phrases(details))
 
 
-def _shared(spark: SparkSession, root: str, suggestions: DataFrame) -> DataFrame:
+def _shared(spark: SparkSession, root: str, stored: DataFrame, suggestions: DataFrame) -> DataFrame:
+    """``suggestions`` with the shared phrases; both of their talks are in the stored catalog."""
     details = TalkTables(spark, root).details
-    phrases = materialize(P.key_phrases(details))
+    phrases = materialize(P.key_phrases(details, ids=stored.select(F.col("_id").alias("id")).distinct()))
     return P.shared_phrases(suggestions, phrases, P.stored_phrases(details))
 
 
 def shared_phrases(spark: SparkSession, root: str) -> DataFrame:
-    rows = _watch_next_all(stored_catalog(spark, root))
-    return _shared(spark, root, rows).select("source_id", "_id", "common_phrases")
+    stored = stored_catalog(spark, root)
+    return _shared(spark, root, stored, _watch_next_all(stored)).select("source_id", "_id", "common_phrases")
 
 
 def watch_next_enriched_request_job(spark: SparkSession, root: str) -> DataFrame:
     """Bulk watch-next answers whose suggestions carry the phrases shared with the request."""
     stored = stored_catalog(spark, root)
     suggestions = materialize(_watch_next_all(stored))
-    enriched = _shared(spark, root, suggestions)
+    enriched = _shared(spark, root, stored, suggestions)
     per_talk = (enriched.groupBy("source_id")
                 .agg(F.sort_array(F.collect_list(F.struct("_id", "title", "url", "common_phrases"))).alias("_s")))
     answered = answer_requests(TalkTables(spark, root).watch_requests, stored, suggestions)

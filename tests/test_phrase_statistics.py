@@ -10,6 +10,7 @@ import regex
 
 from lectern.functions.phrases import STOP_WORDS
 from lectern.operators.paths import PATH_THEMES, theme_members
+from lectern.operators.phrases import key_phrases
 from lectern.plans import accounts, catalog, paths, phrases, streams, watch
 from tests.helpers import norm, rows_of
 
@@ -133,3 +134,12 @@ def test_duration_quantiles_lie_near_their_rank(spark, sf001):
         for share, value in ((0.5, r.p50), (0.9, r.p90)):
             rank, slack = math.ceil(share * len(ordered)), 0.01 * len(ordered)
             assert ordered.index(value) + 1 <= rank + slack and len(ordered) - ordered[::-1].index(value) >= rank - slack
+
+
+def test_phrases_of_some_talks_are_weighed_by_all(spark):
+    details = spark.createDataFrame([("a", "red dust, moon, moon"), ("b", "moon, red dust"), ("b", "ice, moon"), ("c", "ice"), ("d", None)],
+                                    "id string, description string")
+    ids = spark.createDataFrame([("b",), ("d",), ("unknown",)], "id string")
+    everything = {r.id: r.key_phrases for r in key_phrases(details).collect()}
+    got = {r.id: r.key_phrases for r in key_phrases(details, ids=ids).collect()}
+    assert got == {i: everything[i] for i in "bd"} == {"b": ["moon", "ice", "red dust"], "d": []}
