@@ -17,12 +17,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.operators.catalog import stored_talks
-from lectern.operators.skew import salted_join
+from lectern.operators.skew import hot_keys, salted_join
+from lectern.session import materialize
 
 FALLBACK_LIMIT = 3
 
-SUGGESTION = "struct<_id:string,title:string,url:string>"
-
 
 def link_suggestions(talks: DataFrame) -> DataFrame:
     """``(source_id, _id, title, url)``: distinct link targets that are stored talks."""
@@ -64,9 +63,13 @@ def watch_next_all(stored: DataFrame, k: int = FALLBACK_LIMIT) -> DataFrame:
 
 
 def suggestion_lists(suggestions: DataFrame) -> DataFrame:
-    """``(source_id, suggestions)``: each talk's suggestions as one array sorted by ``_id``."""
+    """``(source_id, suggestions)``: each talk's suggestions as one array sorted by ``_id``.
+
+    A suggestion holds ``common_phrases`` too if ``suggestions`` has that column.
+    """
+    fields = ["_id", "title", "url"] + [c for c in suggestions.columns if c == "common_phrases"]
     return suggestions.groupBy("source_id").agg(
-        F.sort_array(F.collect_list(F.struct("_id", "title", "url"))).alias("suggestions"))
+        F.sort_array(F.collect_list(F.struct(*fields))).alias("suggestions"))
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -92,7 +95,8 @@ def answer_requests(requests: DataFrame, stored: DataFrame, suggestions: DataFra
     """``(request_id, ts, id, status, suggestions)`` for every distinct request.
 
     Suggestions are computed once per talk and then looked up, so a talk's
-    answer never depends on which request asks and a hot talk costs one row.
+    answer never depends on which request asks and a hot talk costs one row.  Hot ids are
+    counted in the raw log, copies included, so that distinct requests are found only once.
     """
     talks = stored_talks(stored)
     if suggestions is None:
@@ -100,12 +104,12 @@ def answer_requests(requests: DataFrame, stored: DataFrame, suggestions: DataFra
     per_talk = (talks.select("_id")
                 .join(suggestion_lists(suggestions).withColumnRenamed("source_id", "_id"), "_id", "left")
                 .select(F.col("_id").alias("id"), F.lit(True).alias("_found"), "suggestions"))
-    reqs = distinct_requests(requests)
-    joined = salted_join(reqs, per_talk, "id", how="left")
+    hot = materialize(hot_keys(requests, "id"), "hot_keys")
+    joined = salted_join(distinct_requests(requests), per_talk, "id", how="left", hot=hot)
     status = (F.when(F.col("id").isNull() | (F.col("id") == ""), F.lit("invalid"))
               .when(F.col("_found").isNull(), F.lit("not_found"))
               .otherwise(F.lit("ok")))
-    empty = F.array().cast(f"array<{SUGGESTION}>")
+    empty = F.array().cast(per_talk.schema["suggestions"].dataType)
     return joined.select(
         "request_id", "ts", "id", status.alias("status"),
         F.when(status == "ok", F.coalesce(F.col("suggestions"), empty)).otherwise(empty).alias("suggestions"))

@@ -9,8 +9,7 @@ from lectern.operators import phrases as P
 from lectern.operators.paths import PATH_THEMES
 from lectern.operators.quality import publication_year
 from lectern.operators.recommend import answer_requests, watch_next_all as _watch_next_all
-from lectern.plans.catalog import stored_catalog
-from lectern.operators.skew import salted_join
+from lectern.plans.catalog import stored_talk_rows
 from lectern.session import materialize
 from lectern.sources.tables import TalkTables
 
@@ -59,21 +58,14 @@ def _shared(spark: SparkSession, root: str, stored: DataFrame, suggestions: Data
 
 
 def shared_phrases(spark: SparkSession, root: str) -> DataFrame:
-    stored = stored_catalog(spark, root)
+    stored = stored_talk_rows(spark, root)
     return _shared(spark, root, stored, _watch_next_all(stored)).select("source_id", "_id", "common_phrases")
 
 
 def watch_next_enriched_request_job(spark: SparkSession, root: str) -> DataFrame:
     """Bulk watch-next answers whose suggestions carry the phrases shared with the request."""
-    stored = stored_catalog(spark, root)
+    stored = stored_talk_rows(spark, root)
     suggestions = materialize(_watch_next_all(stored))
     enriched = _shared(spark, root, stored, suggestions)
-    per_talk = (enriched.groupBy("source_id")
-                .agg(F.sort_array(F.collect_list(F.struct("_id", "title", "url", "common_phrases"))).alias("_s")))
-    answered = answer_requests(TalkTables(spark, root).watch_requests, stored, suggestions)
-    full = "array<struct<_id:string,title:string,url:string,common_phrases:array<string>>>"
-    joined = salted_join(answered, per_talk.withColumnRenamed("source_id", "id"), "id", how="left")
-    return joined.select(
-        "request_id", "status",
-        F.when(F.col("status") == "ok", F.coalesce("_s", F.array().cast(full)))
-        .otherwise(F.array().cast(full)).alias("suggestions"))
+    return (answer_requests(TalkTables(spark, root).watch_requests, stored, enriched)
+            .select("request_id", "status", "suggestions"))

@@ -14,7 +14,7 @@ from lectern.functions.time import utc_date, utc_month
 from lectern.operators.catalog import stored_talks
 from lectern.operators.paths import PATH_THEMES
 from lectern.operators.recommend import answer_requests, watch_next_all as _watch_next_all
-from lectern.plans.catalog import stored_catalog
+from lectern.plans.catalog import stored_catalog, stored_talk_rows
 from lectern.sources.tables import TalkTables
 
 
@@ -48,7 +48,7 @@ def watch_next_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def answered_requests(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct watch request with status and suggestions (ts and id kept)."""
-    return answer_requests(TalkTables(spark, root).watch_requests, stored_catalog(spark, root))
+    return answer_requests(TalkTables(spark, root).watch_requests, stored_talk_rows(spark, root))
 
 
 def watch_next_request_job(spark: SparkSession, root: str) -> DataFrame:
